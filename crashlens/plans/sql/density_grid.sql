@@ -1,0 +1,5 @@
+SELECT CAST(floor(lon / 0.01) AS BIGINT) AS cell_x, CAST(floor(lat / 0.01) AS BIGINT) AS cell_y,
+       CAST(count(*) AS BIGINT) AS n
+FROM enriched
+WHERE month BETWEEN 1 AND 12 AND lon IS NOT NULL AND lat IS NOT NULL
+GROUP BY 1, 2

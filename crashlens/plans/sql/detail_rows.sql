@@ -1,0 +1,3 @@
+SELECT accident_id, date, hour, district, location, severity, deaths_24h, deaths_2_30d, injuries,
+       vehicle_label, cause_label, weather_code
+FROM enriched

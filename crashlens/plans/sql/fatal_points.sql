@@ -1,0 +1,3 @@
+SELECT accident_id, lon, lat, date, location, strftime(date, '%Y-%m-%d') || ' ' || location AS label
+FROM enriched
+WHERE is_fatal = 1 AND lon IS NOT NULL AND lat IS NOT NULL

@@ -1,0 +1,4 @@
+SELECT DISTINCT 'district' AS dimension, district AS value FROM enriched WHERE district IS NOT NULL
+UNION
+SELECT DISTINCT 'vehicle_category', vehicle_category FROM enriched WHERE vehicle_category IS NOT NULL
+ORDER BY dimension, value

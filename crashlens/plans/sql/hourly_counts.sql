@@ -1,0 +1,4 @@
+SELECT CAST(h.hour AS INTEGER) AS hour, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM range(0, 24) h(hour)
+LEFT JOIN (SELECT hour, count(*) AS n FROM enriched WHERE month BETWEEN 1 AND 12 GROUP BY hour) c ON c.hour = h.hour
+ORDER BY h.hour

@@ -1,0 +1,7 @@
+SELECT n, deaths, injuries,
+       CASE WHEN n = 0 THEN 0.0
+            ELSE CAST((200 * (deaths + injuries) + n) // (2 * n) AS DOUBLE) / 100 END AS casualties_per_accident
+FROM (SELECT CAST(count(*) AS BIGINT) AS n,
+             CAST(coalesce(sum(deaths_24h), 0) + coalesce(sum(deaths_2_30d), 0) AS BIGINT) AS deaths,
+             CAST(coalesce(sum(injuries), 0) AS BIGINT) AS injuries
+      FROM enriched WHERE month BETWEEN 1 AND 12)

@@ -1,0 +1,4 @@
+SELECT CAST(m.month AS INTEGER) AS month, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM range(1, 13) m(month)
+LEFT JOIN (SELECT month, count(*) AS n FROM enriched GROUP BY month) c ON c.month = m.month
+ORDER BY m.month

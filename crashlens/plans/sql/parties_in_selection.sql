@@ -1,0 +1 @@
+SELECT * FROM parties WHERE accident_id IN (SELECT accident_id FROM enriched WHERE month BETWEEN 1 AND 12)

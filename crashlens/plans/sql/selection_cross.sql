@@ -1,0 +1,29 @@
+, selected AS (SELECT * FROM enriched WHERE month BETWEEN 1 AND 12),
+top_causes AS (
+    SELECT cause_code, cause_label, count(*) AS cause_n FROM selected
+    WHERE cause_code IS NOT NULL AND cause_label IS NOT NULL
+    GROUP BY cause_code, cause_label ORDER BY cause_n DESC, cause_code LIMIT 5
+),
+labelled AS (
+    SELECT t.cause_code, t.cause_label, t.cause_n, v.label AS vehicle_label
+    FROM parties p
+    JOIN top_causes t ON t.cause_code = p.cause_code_individual
+    LEFT JOIN vehicle_codes v ON v.code = p.vehicle_code
+    WHERE p.accident_id IN (SELECT accident_id FROM selected)
+),
+counted AS (
+    SELECT cause_code, cause_label, cause_n, vehicle_label, CAST(count(*) AS BIGINT) AS n
+    FROM labelled GROUP BY ALL
+),
+ranked AS (
+    SELECT *, sum(n) OVER (PARTITION BY cause_code) AS cause_total
+    FROM counted
+),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY cause_code ORDER BY n DESC, vehicle_label) AS rnk
+    FROM ranked WHERE vehicle_label IS NOT NULL
+)
+SELECT cause_code, cause_label, vehicle_label, n,
+       CAST((20000 * n + cause_total) // (2 * cause_total) AS DOUBLE) / 100 AS pct
+FROM kept WHERE rnk <= 3
+ORDER BY cause_n DESC, cause_code, n DESC, vehicle_label

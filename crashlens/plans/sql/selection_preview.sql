@@ -1,0 +1,5 @@
+SELECT accident_id, date, hour, district, location, severity, deaths_24h, deaths_2_30d, injuries,
+       vehicle_label, cause_label
+FROM enriched
+ORDER BY accident_id
+LIMIT 1000

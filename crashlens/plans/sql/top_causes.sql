@@ -1,0 +1,6 @@
+SELECT cause_code, cause_label AS label, CAST(count(*) AS BIGINT) AS n
+FROM enriched
+WHERE month BETWEEN 1 AND 12 AND cause_code IS NOT NULL AND cause_label IS NOT NULL
+GROUP BY cause_code, cause_label
+ORDER BY n DESC, cause_code
+LIMIT 10

@@ -1,0 +1,7 @@
+SELECT v.label AS vehicle_label, CAST(count(*) AS BIGINT) AS n
+FROM parties p
+JOIN vehicle_codes v ON v.code = p.vehicle_code
+WHERE p.accident_id IN (SELECT accident_id FROM enriched WHERE month BETWEEN 1 AND 12)
+GROUP BY v.label
+ORDER BY n DESC, vehicle_label
+LIMIT 10

@@ -1,0 +1,18 @@
+SELECT CAST(h.hour AS INTEGER) AS hour,
+       CAST(coalesce(c.mon, 0) AS BIGINT) AS mon, CAST(coalesce(c.tue, 0) AS BIGINT) AS tue,
+       CAST(coalesce(c.wed, 0) AS BIGINT) AS wed, CAST(coalesce(c.thu, 0) AS BIGINT) AS thu,
+       CAST(coalesce(c.fri, 0) AS BIGINT) AS fri, CAST(coalesce(c.sat, 0) AS BIGINT) AS sat,
+       CAST(coalesce(c.sun, 0) AS BIGINT) AS sun
+FROM range(0, 24) h(hour)
+LEFT JOIN (
+    SELECT hour,
+           count(*) FILTER (WHERE weekday_name = 'Monday') AS mon,
+           count(*) FILTER (WHERE weekday_name = 'Tuesday') AS tue,
+           count(*) FILTER (WHERE weekday_name = 'Wednesday') AS wed,
+           count(*) FILTER (WHERE weekday_name = 'Thursday') AS thu,
+           count(*) FILTER (WHERE weekday_name = 'Friday') AS fri,
+           count(*) FILTER (WHERE weekday_name = 'Saturday') AS sat,
+           count(*) FILTER (WHERE weekday_name = 'Sunday') AS sun
+    FROM enriched WHERE month BETWEEN 1 AND 12 GROUP BY hour
+) c ON c.hour = h.hour
+ORDER BY h.hour

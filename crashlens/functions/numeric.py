@@ -49,12 +49,11 @@ def chi2_upper_tail(dof: str | Column, statistic: str | Column) -> Column:
         a,
         x,
     ).cast("double")
-    return F.when(x <= 0, F.lit(1.0)).otherwise(q)
+    return F.when(x.isNull() | a.isNull(), F.lit(None).cast("double")).when(x <= 0, F.lit(1.0)).otherwise(q)
 
 
 def normal_two_sided_p(z: str | Column) -> Column:
     """2 * P(Z > |z|) for a standard normal Z, i.e. erfc(|z| / sqrt 2)."""
     x = F.abs(_sql(z).cast("double")) / F.lit(2.0 ** 0.5)
-    return F.call_function(
-        "reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x
-    ).cast("double")
+    p = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x).cast("double")
+    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(p)

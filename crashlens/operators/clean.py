@@ -106,6 +106,15 @@ def build_parties(feed: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, base: i
     return numbered.select(_party_projection())
 
 
+def party_rows(feed: DataFrame) -> DataFrame:
+    """The rows of :func:`build_parties` without the accident id.
+
+    For reports that never read the id: numbering costs a shuffle of the feed
+    and is skipped; the rows and every other column are the same.
+    """
+    return feed.withColumn("accident_id", F.lit(None).cast("long")).select(_party_projection()).drop("accident_id")
+
+
 def accident_projection(first_parties: DataFrame) -> DataFrame:
     """Accident columns from numbered start rows."""
     year = C.gregorian_year("roc_year")
@@ -144,6 +153,17 @@ def build_accidents(feed: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, base:
     return accident_projection(number_first_parties(feed, block_rows=block_rows, base=base))
 
 
+def accident_rows(feed: DataFrame) -> DataFrame:
+    """The rows of :func:`build_accidents` without the accident id.
+
+    An accident is its start row, so aggregate reports read the start rows
+    straight from the scan (with ``party_seq = 1`` pushed into Parquet) and
+    skip numbering altogether.
+    """
+    starts = feed.filter(F.col("party_seq") == 1).withColumn("accident_id", F.lit(None).cast("long"))
+    return accident_projection(starts).drop("accident_id")
+
+
 def code_dimensions(cause_codes: DataFrame, vehicle_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cause dimension, vehicle dimension with its category by prefix)."""
     vehicles = vehicle_codes.select(

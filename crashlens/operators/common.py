@@ -18,15 +18,20 @@ from crashlens.functions.numeric import pct_half_up
 MAX_BROADCAST_DIMENSION_ROWS = 10_000
 
 
+_checked_small: dict[tuple[int, int], bool] = {}
+
+
 def small_dimension(dim: DataFrame, max_rows: int = MAX_BROADCAST_DIMENSION_ROWS) -> DataFrame:
     """Broadcast a dimension only when its row count is proven small.
 
     The check counts at most ``max_rows + 1`` rows of the dimension itself; above
-    the bound the join falls back to the planner's shuffle join.
+    the bound the join falls back to the planner's shuffle join.  The verdict is
+    remembered per dimension plan, so a code list is counted once per session.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    key = (dim.semanticHash(), max_rows)
+    if key not in _checked_small:
+        _checked_small[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if _checked_small[key] else dim
 
 
 def with_total(df: DataFrame, count_col: str = "n", total_col: str = "_total") -> DataFrame:

@@ -63,11 +63,12 @@ def enrich_accidents(accidents: DataFrame, vehicle_dim: DataFrame, cause_codes:
         )
     )
     causes = small_dimension(cause_codes.select(F.col("code").alias("cause_code"), F.col("label").alias("cause_label")))
+    keep = [c for c in ENRICHED_ACCIDENT_COLUMNS if c in accidents.columns]
     return (
-        accidents.select(*ENRICHED_ACCIDENT_COLUMNS, "first_vehicle_code")
+        accidents.select(*keep, "first_vehicle_code")
         .join(vehicles, "first_vehicle_code", "left")
         .join(causes, "cause_code", "left")
-        .select(*ENRICHED_ACCIDENT_COLUMNS, "vehicle_category", "vehicle_label", "cause_label")
+        .select(*keep, "vehicle_category", "vehicle_label", "cause_label")
     )
 
 

@@ -17,8 +17,10 @@ from crashlens.plans.outputs import job_folder
 from crashlens.sources import export, store
 
 
-def selection(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return X.filter_accidents(tables.enriched_accidents(spark, folder), **filters)
+def selection(spark: SparkSession, folder: str, numbered: bool = True, **filters) -> DataFrame:
+    """The selected labelled accidents; panels that never read ``accident_id``
+    pass ``numbered=False`` and skip numbering the feed."""
+    return X.filter_accidents(tables.enriched_accidents(spark, folder, numbered), **filters)
 
 
 def enrich_accidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,27 +53,27 @@ def parties_in_selection(spark: SparkSession, folder: str, **filters) -> DataFra
 
 
 def kpi_values(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return X.kpi_values(selection(spark, folder, **filters))
+    return X.kpi_values(selection(spark, folder, numbered=False, **filters))
 
 
 def monthly_counts(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return X.monthly_counts(spark, selection(spark, folder, **filters))
+    return X.monthly_counts(spark, selection(spark, folder, numbered=False, **filters))
 
 
 def hourly_counts(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return X.hourly_counts(spark, selection(spark, folder, **filters))
+    return X.hourly_counts(spark, selection(spark, folder, numbered=False, **filters))
 
 
 def weekday_heat(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return X.weekday_heat(spark, selection(spark, folder, **filters))
+    return X.weekday_heat(spark, selection(spark, folder, numbered=False, **filters))
 
 
 def density_grid(spark: SparkSession, folder: str, cell_deg: float = 0.01, **filters) -> DataFrame:
-    return X.density_grid(selection(spark, folder, **filters), cell_deg)
+    return X.density_grid(selection(spark, folder, numbered=False, **filters), cell_deg)
 
 
 def top_causes(spark: SparkSession, folder: str, k: int = 10, **filters) -> DataFrame:
-    return X.top_causes(selection(spark, folder, **filters), k)
+    return X.top_causes(selection(spark, folder, numbered=False, **filters), k)
 
 
 def top_vehicles(spark: SparkSession, folder: str, k: int = 10, **filters) -> DataFrame:
@@ -85,7 +87,7 @@ def selection_cross(spark: SparkSession, folder: str, k: int = 5, m: int = 3, **
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    return X.filter_options(tables.enriched_accidents(spark, folder))
+    return X.filter_options(tables.enriched_accidents(spark, folder, numbered=False))
 
 
 def export_selection(spark: SparkSession, folder: str, target: str | None = None, **filters) -> DataFrame:

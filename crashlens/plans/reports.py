@@ -12,59 +12,61 @@ from crashlens.sources import export, store
 
 
 def monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return R.monthly_stats(tables.accidents(spark, folder))
+    return R.monthly_stats(tables.accidents(spark, folder, numbered=False))
 
 
 def weather_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return R.weather_monthly(tables.accidents(spark, folder))
+    return R.weather_monthly(tables.accidents(spark, folder, numbered=False))
 
 
 def gender_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return R.gender_stats(tables.parties(spark, folder))
+    return R.gender_stats(tables.parties(spark, folder, numbered=False))
 
 
 def age_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return R.age_stats(tables.parties(spark, folder))
+    return R.age_stats(tables.parties(spark, folder, numbered=False))
 
 
 def accident_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return R.accident_summary(tables.accidents(spark, folder))
+    return R.accident_summary(tables.accidents(spark, folder, numbered=False))
 
 
 def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return R.hourly_stats(tables.accidents(spark, folder))
+    return R.hourly_stats(tables.accidents(spark, folder, numbered=False))
 
 
 def time_period_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return R.time_period_stats(tables.accidents(spark, folder))
+    return R.time_period_stats(tables.accidents(spark, folder, numbered=False))
 
 
 def vehicle_stats(spark: SparkSession, folder: str) -> DataFrame:
     _, vehicles = tables.dimensions(spark, folder)
-    return R.vehicle_stats(tables.parties(spark, folder), vehicles)
+    return R.vehicle_stats(tables.parties(spark, folder, numbered=False), vehicles)
 
 
 def district_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return R.district_stats(tables.accidents(spark, folder))
+    return R.district_stats(tables.accidents(spark, folder, numbered=False))
 
 
 def cause_stats(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     causes, _ = tables.dimensions(spark, folder)
-    return R.cause_stats(tables.accidents(spark, folder), causes, k)
+    return R.cause_stats(tables.accidents(spark, folder, numbered=False), causes, k)
 
 
 def cause_vehicle_cross(spark: SparkSession, folder: str, k: int = 5, m: int = 5) -> DataFrame:
     causes, vehicles = tables.dimensions(spark, folder)
-    return R.cause_vehicle_cross(tables.accidents(spark, folder), tables.parties(spark, folder), causes, vehicles, k, m)
+    return R.cause_vehicle_cross(
+        tables.accidents(spark, folder, numbered=False), tables.parties(spark, folder, numbered=False), causes, vehicles, k, m
+    )
 
 
 def peak_rain_month(spark: SparkSession, folder: str) -> DataFrame:
-    return R.peak_rain_month(R.weather_monthly(tables.accidents(spark, folder)))
+    return R.peak_rain_month(R.weather_monthly(tables.accidents(spark, folder, numbered=False)))
 
 
 def monthly_rain_chart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Chart data (months, rainy shares, peak flag), also stored as a CSV file."""
-    chart = R.monthly_rain_chart(R.weather_monthly(tables.accidents(spark, folder)))
+    chart = R.monthly_rain_chart(R.weather_monthly(tables.accidents(spark, folder, numbered=False)))
     out = job_folder(spark, folder, "charts", target)
     version = store.new_version(out)
     export.write_csv(chart, store.join(out, version, "monthly_rain_chart"), single_file=True)
@@ -144,7 +146,11 @@ def report_by_name(spark: SparkSession, folder: str, name: str = "districts") ->
         )
     causes, vehicles = tables.dimensions(spark, folder)
     report = standard_report(
-        SERVICE_REPORT_NAMES[name], tables.accidents(spark, folder), tables.parties(spark, folder), causes, vehicles
+        SERVICE_REPORT_NAMES[name],
+        tables.accidents(spark, folder, numbered=False),
+        tables.parties(spark, folder, numbered=False),
+        causes,
+        vehicles,
     )
     return as_records(report)
 
@@ -159,8 +165,8 @@ def export_reports(spark: SparkSession, folder: str, target: str | None = None)
     out = job_folder(spark, folder, "reports", target)
     version = store.new_version(out)
     causes, vehicles = tables.dimensions(spark, folder)
-    accidents = tables.accidents(spark, folder).persist()
-    parties = tables.parties(spark, folder).persist()
+    accidents = tables.accidents(spark, folder, numbered=False).persist()
+    parties = tables.parties(spark, folder, numbered=False).persist()
     try:
         for name in REPORT_NAMES:
             export.write_csv(

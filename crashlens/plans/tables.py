@@ -13,12 +13,16 @@ def feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed_source.read_party_feed(spark, folder)
 
 
-def accidents(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.build_accidents(feed(spark, folder))
+def accidents(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    """The accident fact; ``numbered=False`` leaves out ``accident_id`` (and its shuffle)."""
+    f = feed(spark, folder)
+    return clean.build_accidents(f) if numbered else clean.accident_rows(f)
 
 
-def parties(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.build_parties(feed(spark, folder))
+def parties(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    """The party fact; ``numbered=False`` leaves out ``accident_id`` (and its shuffle)."""
+    f = feed(spark, folder)
+    return clean.build_parties(f) if numbered else clean.party_rows(f)
 
 
 def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -28,6 +32,6 @@ def dimensions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def enriched_accidents(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_accidents(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     causes, vehicles = dimensions(spark, folder)
-    return enrich_accidents(accidents(spark, folder), vehicles, causes)
+    return enrich_accidents(accidents(spark, folder, numbered), vehicles, causes)

@@ -89,7 +89,9 @@ def selection_predicate(
     """One predicate for the dashboard filters; reversed month bounds are swapped.
 
     An empty or missing list means no filter on that column; a NULL in a
-    filtered column never passes.
+    filtered column never passes (a filter drops rows whose predicate is NULL).
+    The predicate is a plain conjunction so that Parquet pushdown and partition
+    pruning apply when the accidents come from the stored star.
     """
     lo, hi = sorted((int(month_from), int(month_to)))
     pred = F.col("month").between(lo, hi)
@@ -102,7 +104,7 @@ def selection_predicate(
         values = list(values or [])
         if values:
             pred = pred & F.col(col).isin(values)
-    return F.coalesce(pred, F.lit(False))
+    return pred
 
 
 def filter_accidents(enriched: DataFrame, **filters) -> DataFrame:

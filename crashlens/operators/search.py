@@ -30,7 +30,12 @@ class InvalidSearchError(ValueError):
 
 
 def search_predicate(month=None, district=None, severity=None, hour=None):
-    """Equality filters for the parameters given; bounds are checked first."""
+    """Equality filters for the parameters given; bounds are checked first.
+
+    A plain conjunction, so it reaches the Parquet scan (and prunes year/month
+    partitions of the stored star); NULL counts as no match in filters and in
+    ``count_if``.
+    """
     if month is not None and not (1 <= int(month) <= 12):
         raise InvalidSearchError(f"month must be within 1-12, got {month}")
     if hour is not None and not (0 <= int(hour) <= 23):
@@ -46,7 +51,7 @@ def search_predicate(month=None, district=None, severity=None, hour=None):
         pred = pred & (F.col("severity") == severity)
     if hour is not None:
         pred = pred & (F.col("hour") == int(hour))
-    return F.coalesce(pred, F.lit(False))
+    return pred
 
 
 def _check_page(limit: int, offset: int) -> None:

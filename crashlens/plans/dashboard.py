@@ -32,8 +32,12 @@ def enrich_parties(spark: SparkSession, folder: str) -> DataFrame:
     return X.enrich_parties(tables.parties(spark, folder), vehicles)
 
 
+SELECTION_SUMMARY_COLUMNS = ["accident_id", "month", "district", "time_period", "severity", "vehicle_category", "is_fatal"]
+
+
 def filter_accidents(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return selection(spark, folder, **filters)
+    """The selected accidents with the columns the filters act on, plus the outcome."""
+    return selection(spark, folder, **filters).select(*SELECTION_SUMMARY_COLUMNS)
 
 
 def detail_rows(spark: SparkSession, folder: str, **filters) -> DataFrame:

@@ -1 +1,3 @@
-SELECT * FROM enriched
+SELECT accident_id, month, district, time_period, severity, vehicle_category, is_fatal
+FROM enriched
+WHERE month BETWEEN 1 AND 12

@@ -136,8 +136,12 @@ def fatal_points(selection: DataFrame) -> DataFrame:
 
 
 def parties_in_selection(parties: DataFrame, selection: DataFrame) -> DataFrame:
-    """All parties of the selected accidents (party id 0 is never an accident)."""
-    return parties.join(selection.select("accident_id"), "accident_id", "left_semi")
+    """All parties of the selected accidents.
+
+    Id 0 (rows before the feed's first accident) is never an accident; it is
+    dropped before the join so a long lead-in cannot become a hot join key.
+    """
+    return parties.filter(F.col("accident_id") > 0).join(selection.select("accident_id"), "accident_id", "left_semi")
 
 
 def kpi_values(selection: DataFrame) -> DataFrame:

@@ -158,25 +158,21 @@ def report_by_name(spark: SparkSession, folder: str, name: str = "districts") ->
 def export_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the ten reports as one headed CSV file each (UTF-8 with BOM).
 
-    The facts are built once and persisted for the ten small aggregates; the
-    exports become the current version only after all ten are written.
-    Returns (report, rows) counted from the written files.
+    Each report is a pruned scan of the feed and a small aggregate, so nothing
+    is cached; the exports become the current version only after all ten are
+    written.  Returns (report, rows) counted from the written files.
     """
     out = job_folder(spark, folder, "reports", target)
     version = store.new_version(out)
     causes, vehicles = tables.dimensions(spark, folder)
-    accidents = tables.accidents(spark, folder, numbered=False).persist()
-    parties = tables.parties(spark, folder, numbered=False).persist()
-    try:
-        for name in REPORT_NAMES:
-            export.write_csv(
-                standard_report(name, accidents, parties, causes, vehicles),
-                store.join(out, version, name),
-                single_file=True,
-            )
-    finally:
-        accidents.unpersist()
-        parties.unpersist()
+    accidents = tables.accidents(spark, folder, numbered=False)
+    parties = tables.parties(spark, folder, numbered=False)
+    for name in REPORT_NAMES:
+        export.write_csv(
+            standard_report(name, accidents, parties, causes, vehicles),
+            store.join(out, version, name),
+            single_file=True,
+        )
     store.publish(spark, out, version)
     written = [
         spark.read.option("header", "true").csv(store.join(out, version, name)).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -14,7 +14,7 @@ from crashlens.operators import reports as R
 from crashlens.plans import load
 from crashlens.plans.models import store_model_results
 from crashlens.plans.outputs import job_folder
-from crashlens.plans.reports import REPORT_NAMES, standard_report
+from crashlens.plans.reports import REPORT_NAMES, standard_report, written_rows
 from crashlens.sources import export, store
 from crashlens.sources.star import read_star_tables
 
@@ -34,11 +34,10 @@ def refresh_all_outputs(spark: SparkSession, folder: str, target: str | None = N
     reports_out = store.join(root, "reports")
     version = store.new_version(reports_out)
     for name in REPORT_NAMES:
-        report = standard_report(name, acc, par, causes, vehicles)
-        path = store.join(reports_out, version, name)
-        export.write_csv(report, path, single_file=True)
-        results.append(("reports", name, spark.read.option("header", "true").csv(path).count()))
+        export.write_csv(standard_report(name, acc, par, causes, vehicles), store.join(reports_out, version, name), single_file=True)
     store.publish(spark, reports_out, version)
+    written = written_rows(spark, store.join(reports_out, version), REPORT_NAMES, "report").collect()
+    results += [("reports", r["report"], r["rows"]) for r in sorted(written, key=lambda r: REPORT_NAMES.index(r["report"]))]
 
     chart_out = store.join(root, "charts")
     version = store.new_version(chart_out)

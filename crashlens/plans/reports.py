@@ -174,13 +174,18 @@ def export_reports(spark: SparkSession, folder: str, target: str | None = None)
             single_file=True,
         )
     store.publish(spark, out, version)
-    written = [
-        spark.read.option("header", "true").csv(store.join(out, version, name)).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows"
-        )
-        for name in REPORT_NAMES
-    ]
-    result = written[0]
-    for w in written[1:]:
-        result = result.unionByName(w)
-    return result
+    return written_rows(spark, store.join(out, version), REPORT_NAMES, "report")
+
+
+def written_rows(spark: SparkSession, folder: str, names, label: str) -> DataFrame:
+    """Data rows of each headed CSV folder ``folder/<name>``, counted in one read."""
+    paths = [store.join(folder, n) for n in names]
+    counted = (
+        spark.read.option("header", "true")
+        .csv(paths)
+        .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias(label))
+        .groupBy(label)
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    every = spark.createDataFrame([(n,) for n in names], f"{label} string")
+    return every.join(counted, label, "left").select(label, F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))

@@ -44,9 +44,8 @@ def committed_batches(spark: SparkSession, target: str) -> list[dict]:
     names = [n for n in store.list_names(spark, store.join(target, COMMITS)) if n.endswith(".json")]
     if not names:
         return []
-    paths = [store.join(target, COMMITS, n) for n in names]
-    rows = spark.read.option("wholetext", "true").text(paths).collect()
-    return sorted((json.loads(r.value) for r in rows), key=lambda c: c["batch_id"])
+    commits = [json.loads(store.read_text(spark, store.join(target, COMMITS, n))) for n in names]
+    return sorted(commits, key=lambda c: c["batch_id"])
 
 
 def _last_state(spark: SparkSession, target: str, before: int) -> dict:

@@ -237,3 +237,17 @@ def monthly_rain_chart(weather: DataFrame) -> DataFrame:
         .select("month", "n", "rain_n", "rain_pct", "is_peak")
         .orderBy(F.col("month").asc_nulls_first())
     )
+
+
+def party_count_distribution(parties: DataFrame) -> DataFrame:
+    """Accidents by number of parties, with share of all accidents (pile-ups show here).
+
+    Parties before the feed's first accident (id 0) belong to no accident.  Rows
+    of an accident are consecutive in the feed, so the per-accident count is
+    mostly combined map-side before the shuffle.
+    """
+    per_accident = (
+        parties.filter(F.col("accident_id") > 0).groupBy("accident_id").agg(F.count(F.lit(1)).alias("parties"))
+    )
+    agg = with_total(per_accident.groupBy(F.col("parties").cast("int").alias("parties")).agg(F.count(F.lit(1)).alias("n")))
+    return agg.select("parties", "n", pct_half_up("n", "_total").alias("pct")).orderBy("parties")

@@ -60,6 +60,10 @@ def cause_vehicle_cross(spark: SparkSession, folder: str, k: int = 5, m: int = 5
     )
 
 
+def party_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return R.party_count_distribution(tables.parties(spark, folder))
+
+
 def peak_rain_month(spark: SparkSession, folder: str) -> DataFrame:
     return R.peak_rain_month(R.weather_monthly(tables.accidents(spark, folder, numbered=False)))
 

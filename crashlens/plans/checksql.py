@@ -17,6 +17,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 SQL_ALIASES = {
     "write_star": "star_row_counts",
     "build_star_schema": "star_row_counts",
+    "read_party_csv": "read_party_feed",
 }
 
 

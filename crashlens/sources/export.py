@@ -20,6 +20,9 @@ def with_bom_header(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, single_file: bool) -> None:
     """Headed UTF-8 CSV with a BOM at a new path.
 
+    Text is written exactly, leading and trailing spaces included (Spark's
+    writer trims them by default, which would merge '10X' and '10X ').
+
     ``single_file`` writes one part file and is meant for small report tables;
     selections and other large outputs are written in parallel, one headed part
     file per task.
@@ -31,6 +34,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool) -> None:
         out.write.mode("errorifexists")
         .option("header", "true")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
@@ -43,6 +48,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "true")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "true")
         .csv(path)
     )

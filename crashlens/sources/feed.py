@@ -85,6 +85,8 @@ def read_party_csv(
         spark.read.option("header", "true")
         .option("encoding", encoding)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
         .csv(paths)
     )
@@ -113,7 +115,11 @@ def read_party_csv(
 
 
 def _parse_csv_values(df: DataFrame) -> DataFrame:
-    """CSV text to typed values; integer columns accept '108.0' style text."""
+    """CSV text to typed values; integer columns accept '108.0' style text.
+
+    Text columns are kept as read: an empty field is NULL, a quoted empty field
+    an empty string.
+    """
     out = df
     for name, dtype in schemas.FEED_COLUMNS:
         if name in schemas.POSITION_COLUMNS or name not in df.columns:
@@ -128,6 +134,6 @@ def _parse_csv_values(df: DataFrame) -> DataFrame:
         elif dtype.typeName() == "double":
             value = F.nullif(text, F.lit("")).cast("double")
         else:
-            value = F.nullif(F.col(name), F.lit(""))
+            continue
         out = out.withColumn(name, value)
     return out

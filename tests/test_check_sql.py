@@ -64,7 +64,11 @@ JOBS = {
     "design_matrix": models.design_matrix,
 }
 # Jobs whose SQL states a stored result read back by another step.
-READ_BACK = {"read_star": "build_accidents", "ingest_feed_stream": "build_accidents"}
+READ_BACK = {
+    "read_star": "build_accidents",
+    "ingest_feed_stream": "build_accidents",
+    "read_party_csv": "read_party_feed",
+}
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])

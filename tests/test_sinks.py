@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.plans import dashboard, load, models, refresh, reports
 from crashlens.sources import store
@@ -98,3 +97,16 @@ def test_refresh_runs_every_step(spark, data_root, scratch):
     assert {r.artifact for r in got if r.step == "reports"} == set(reports.REPORT_NAMES)
     chart = [r for r in got if r.step == "charts"][0]
     assert chart.rows == reports.weather_monthly(spark, folder).count()
+
+
+def test_exported_report_keeps_text_exactly(spark, data_root, scratch):
+    from crashlens.sources import export
+
+    folder = os.path.join(data_root, "odd")
+    reports.export_reports(spark, folder)
+    path = glob.glob(os.path.join(scratch, "**", "district_stats"), recursive=True)[0]
+    expected = reports.district_stats(spark, folder)
+    back = export.read_csv(spark, path, expected.schema)
+    districts = [r.district for r in back.collect()]
+    assert any(d is not None and d.endswith(" ") for d in districts)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, expected.collect()))

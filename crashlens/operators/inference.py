@@ -206,10 +206,6 @@ VEHICLE_BASE = "car"
 NUMERIC_TERMS = ("rain", "weekend", "age_per_10y", "male", "speed_per_10kmh")
 
 
-class ModelNotConvergedError(RuntimeError):
-    """The maximum-likelihood estimate does not exist or was not reached."""
-
-
 def complete_cases(frame: DataFrame) -> DataFrame:
     """Rows usable by the fit: gender 1 or 2 and non-NULL age, speed limit, vehicle group."""
     return frame.filter(

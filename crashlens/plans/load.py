@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import accident_ids, clean
 from crashlens.plans import tables
 from crashlens.plans.outputs import job_folder
-from crashlens.sources.star import read_star_tables, write_star_tables
+from crashlens.sources.star import STAR_TABLES, read_star_tables, write_star_tables
 
 
 def read_party_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +84,6 @@ def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _stored_counts(spark: SparkSession, stored: str) -> DataFrame:
     """Rows stored per table, counted from the written files."""
-    from crashlens.sources.star import STAR_TABLES
-
     counts = [
         spark.read.parquet(f"{stored}/{t}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(t).alias("table_name"), "rows"

@@ -44,8 +44,9 @@ MODEL_FRAME_COLUMNS = [
 
 
 def _frame_projection(df: DataFrame) -> DataFrame:
+    keep = [c for c in ("accident_id",) if c in df.columns]
     return df.select(
-        "accident_id",
+        *keep,
         "is_fatal",
         "is_rain",
         "time_period",
@@ -67,16 +68,19 @@ def model_frame(accidents: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def model_frame_from_first_parties(first_parties: DataFrame) -> DataFrame:
-    """The model frame straight from numbered start rows of the feed.
+    """The model frame straight from the start rows of the feed.
 
     The first party of accident ``i`` is the start row that opened it, so the
     join of :func:`model_frame` is the identity on start rows and is skipped.
+    Without an ``accident_id`` column (un-numbered start rows) the frame has no
+    id either: the tests, the fit and the summary never read it.
     """
     year = C.gregorian_year("roc_year")
     weekday = C.weekday_number(C.calendar_date(year, "month", "day"))
+    ids = [F.col("accident_id").cast("long").alias("accident_id")] if "accident_id" in first_parties.columns else []
     return _frame_projection(
         first_parties.select(
-            F.col("accident_id").cast("long").alias("accident_id"),
+            *ids,
             C.fatal_flag("deaths_24h", "deaths_2_30d").alias("is_fatal"),
             C.rain_flag("weather_code").alias("is_rain"),
             C.time_period("hour").alias("time_period"),
@@ -242,12 +246,18 @@ def design_terms(periods: set[str], groups: set[str]) -> list[tuple[str, object]
     return terms
 
 
-def design_matrix(frame: DataFrame) -> DataFrame:
-    """Complete cases as accident_id, label and one double column per term."""
+def design_matrix(frame: DataFrame, levels: tuple[set[str], set[str]] | None = None) -> DataFrame:
+    """Complete cases as accident_id (when the frame has it), label and one
+    double column per term.
+
+    ``levels`` are the observed periods and vehicle groups; by default they are
+    collected from the frame's complete cases.
+    """
     rows = complete_cases(frame)
-    terms = design_terms(*present_levels(rows))
+    terms = design_terms(*(levels or present_levels(rows)))
+    ids = ["accident_id"] if "accident_id" in frame.columns else []
     return rows.select(
-        "accident_id",
+        *ids,
         F.col("is_fatal").cast("int").alias("label"),
         *[e.cast("double").alias(t) for t, e in terms],
     )

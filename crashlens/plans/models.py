@@ -46,13 +46,19 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The model frame, read from the start rows of the feed (no fact join)."""
-    return M.model_frame_from_first_parties(number_first_parties(tables.feed(spark, folder)))
+def frame(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """The model frame, read from the start rows of the feed (no fact join).
+
+    Statistics never read ``accident_id``, so by default the frame is a
+    filtered scan of the start rows; ``numbered=True`` adds the rebuilt ids.
+    """
+    feed = tables.feed(spark, folder)
+    starts = number_first_parties(feed) if numbered else feed.filter(F.col("party_seq") == 1)
+    return M.model_frame_from_first_parties(starts)
 
 
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return frame(spark, folder)
+    return frame(spark, folder, numbered=True)
 
 
 def contingency_table(spark: SparkSession, folder: str, factor: str = "vehicle_group") -> DataFrame:
@@ -64,7 +70,9 @@ def chi_square_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return M.design_matrix(frame(spark, folder))
+    """Complete cases with their accident ids; levels are found on the un-numbered frame."""
+    levels = M.present_levels(M.complete_cases(frame(spark, folder)))
+    return M.design_matrix(frame(spark, folder, numbered=True), levels)
 
 
 def severity_logit(spark: SparkSession, folder: str) -> DataFrame:

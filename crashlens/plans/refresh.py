@@ -1,7 +1,10 @@
 """The full refresh: load, report export, chart data, then the model step.
 
-After the load, every later step reads the stored star schema rather than the
-raw feed, so the feed is numbered once.
+After the load, the reports and chart read the stored star schema, so the feed
+is numbered once.  The model frame (each accident with its first party) is read
+from the feed's start rows: joining the stored accidents to their first parties
+would be a shuffle join of two fact tables, and on start rows that join is the
+identity.
 """
 
 from __future__ import annotations
@@ -9,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import inference as M
 from crashlens.operators import reports as R
 from crashlens.plans import load
+from crashlens.plans.models import frame as model_rows
 from crashlens.plans.models import store_model_results
 from crashlens.plans.outputs import job_folder
 from crashlens.plans.reports import REPORT_NAMES, standard_report, written_rows
@@ -46,7 +49,7 @@ def refresh_all_outputs(spark: SparkSession, folder: str, target: str | None = N
     store.publish(spark, chart_out, version)
     results.append(("charts", "monthly_rain_chart", spark.read.option("header", "true").csv(chart_path).count()))
 
-    model_counts = store_model_results(spark, M.model_frame(acc, par), store.join(root, "models"))
+    model_counts = store_model_results(spark, model_rows(spark, folder), store.join(root, "models"))
     results += [("models", r["artifact"], r["rows"]) for r in model_counts.collect()]
 
     return spark.createDataFrame(results, "step string, artifact string, rows long").withColumn(

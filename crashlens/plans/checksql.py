@@ -18,6 +18,7 @@ SQL_ALIASES = {
     "write_star": "star_row_counts",
     "build_star_schema": "star_row_counts",
     "read_party_csv": "read_party_feed",
+    "ingest_csv_feed_stream": "build_accidents",
 }
 
 

@@ -1,6 +1,8 @@
 """Ingest feed files as they arrive, appending accidents and parties.
 
-Each micro-batch holds one or more new feed files.  Accident ids continue
+Feed files are either Parquet files carrying ``feed_file`` and ``row_no``
+(:func:`start_feed_ingest`) or raw police CSV exports
+(:func:`start_csv_feed_ingest`).  Each micro-batch holds one or more new files.  Accident ids continue
 across batches: the id counter after a batch (the number of start rows numbered
 so far) is the base of the next batch, and rows at the head of a file that
 continue the previous file's last accident get that accident's id, exactly as in
@@ -26,9 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.operators import clean
 from crashlens.sources import schemas, store
-from crashlens.sources.feed import conform_feed
+from crashlens.sources.feed import CP950, conform_feed, read_party_csv
 
 COMMITS = "_commits"
+# The fixed schema of Spark's binaryFile source; only ``path`` is read.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 TABLES = ("accidents", "parties")
 
 
@@ -57,11 +61,29 @@ def _last_state(spark: SparkSession, target: str, before: int) -> dict:
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
-    """Number one micro-batch after the committed ones and append it."""
+    """Number one micro-batch of feed rows after the committed ones and append it."""
     if store.exists(spark, _commit_path(target, batch_id)):
         return
+    _append_rows(spark, conform_feed(batch), batch_id, target)
+
+
+def ingest_csv_batch(spark: SparkSession, files: DataFrame, batch_id: int, target: str, encoding: str = CP950) -> None:
+    """Read the CSV files that arrived in one micro-batch, then number and append their rows.
+
+    Only file paths travel through the stream (at most ``maxFilesPerTrigger`` of
+    them per batch); the rows are read by the header-aware CSV reader, which
+    rebuilds each row's line number within its file.
+    """
+    if store.exists(spark, _commit_path(target, batch_id)):
+        return
+    paths = sorted(r["path"] for r in files.select("path").collect())
+    if paths:
+        _append_rows(spark, read_party_csv(spark, paths, encoding), batch_id, target)
+
+
+def _append_rows(spark: SparkSession, feed: DataFrame, batch_id: int, target: str) -> None:
     state = _last_state(spark, target, batch_id)
-    rows = conform_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = feed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary = rows.agg(
             F.count_if(F.col("party_seq") == 1).alias("starts"),
@@ -126,6 +148,37 @@ def start_feed_ingest(
     return writer.start()
 
 
+def start_csv_feed_ingest(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+    max_files_per_trigger: int = 1,
+    encoding: str = CP950,
+) -> StreamingQuery:
+    """Start the stream over raw police CSV files (``*.csv``) arriving under ``landing``.
+
+    The stream tracks file arrivals only; each micro-batch reads its files with
+    :func:`crashlens.sources.feed.read_party_csv`, so columns are picked by
+    header and text is decoded as cp950.
+    """
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.csv")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("latestFirst", "false")
+        .load(landing)
+        .select("path")
+    )
+    writer = arrivals.writeStream.foreachBatch(
+        lambda df, batch_id: ingest_csv_batch(spark, df, batch_id, target, encoding)
+    ).option("checkpointLocation", checkpoint or store.join(target, "_checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def read_ingested(spark: SparkSession, target: str, table: str = "accidents") -> DataFrame:
     """The committed rows of ``accidents`` or ``parties``."""
     if table not in TABLES:

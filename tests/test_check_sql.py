@@ -68,6 +68,7 @@ READ_BACK = {
     "read_star": "build_accidents",
     "ingest_feed_stream": "build_accidents",
     "read_party_csv": "read_party_feed",
+    "ingest_csv_feed_stream": "build_accidents",
 }
 
 

@@ -36,3 +36,35 @@ def test_ids_continue_across_files_and_restart(spark):
 
     assert rows_of(read_ingested(spark, target, "accidents")) == rows_of(clean.build_accidents(feed))
     assert rows_of(read_ingested(spark, target, "parties")) == rows_of(clean.build_parties(feed))
+
+
+def test_csv_files_ingested_in_name_order(spark):
+    from crashlens.sources.feed import read_party_csv
+    from crashlens.streaming.ingest import start_csv_feed_ingest
+    from tests.test_csv_source import _row, _write_cp950
+
+    run = tempfile.mkdtemp(prefix="stream-csv-", dir="/tmp")
+    landing, target = os.path.join(run, "landing"), os.path.join(run, "target")
+    os.makedirs(landing)
+    files = {
+        "party-01.csv": [_row("2", "前段"), _row("1", "許功蓋路"), _row("2", "許功蓋路")],
+        "party-02.csv": [_row("3", "碁恒街"), _row("1", "新案"), _row("", "新案")],
+        "party-03.csv": [_row("1", "末案"), _row("1", "重送")],
+    }
+    _write_cp950(os.path.join(landing, "party-01.csv"), files["party-01.csv"])
+    _write_cp950(os.path.join(landing, "party-02.csv"), files["party-02.csv"])
+    start_csv_feed_ingest(spark, landing, target).awaitTermination()
+    assert read_ingested(spark, target, "accidents").count() == 2
+    _write_cp950(os.path.join(landing, "party-03.csv"), files["party-03.csv"])
+    start_csv_feed_ingest(spark, landing, target).awaitTermination()
+
+    whole = read_party_csv(spark, landing)
+
+    def rows_of(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows_of(read_ingested(spark, target, "accidents")) == rows_of(clean.build_accidents(whole))
+    assert rows_of(read_ingested(spark, target, "parties")) == rows_of(clean.build_parties(whole))
+    assert [r.location for r in read_ingested(spark, target, "accidents").orderBy("accident_id").collect()] == [
+        "許功蓋路", "新案", "末案", "重送"
+    ]

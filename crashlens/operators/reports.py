@@ -251,3 +251,29 @@ def party_count_distribution(parties: DataFrame) -> DataFrame:
     )
     agg = with_total(per_accident.groupBy(F.col("parties").cast("int").alias("parties")).agg(F.count(F.lit(1)).alias("n")))
     return agg.select("parties", "n", pct_half_up("n", "_total").alias("pct")).orderBy("parties")
+
+
+def accidents_by_day(accidents: DataFrame, days: int = 7) -> DataFrame:
+    """Accidents per district and calendar date, with a trailing moving average.
+
+    ``avg_n`` is the mean daily count over the ``days`` calendar days ending on
+    that date, days without accidents counting as zero, rounded half up to two
+    decimals.  The frame is a RANGE over day numbers, so no date spine is needed;
+    the window is partitioned by district over daily rows (one per district and
+    day).  Accidents without a date are left out; a NULL district is a group.
+    """
+    daily = (
+        accidents.filter(F.col("date").isNotNull())
+        .groupBy("district", "date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_day", F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")))
+    )
+    trailing = Window.partitionBy("district").orderBy("_day").rangeBetween(-(days - 1), 0)
+    window_n = F.sum("n").over(trailing)
+    return daily.select(
+        "district",
+        "date",
+        "n",
+        window_n.cast("long").alias("window_n"),
+        ratio_half_up(window_n, F.lit(days)).alias("avg_n"),
+    ).orderBy(F.col("district").asc_nulls_first(), "date")

@@ -64,6 +64,10 @@ def party_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return R.party_count_distribution(tables.parties(spark, folder))
 
 
+def accidents_by_day(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    return R.accidents_by_day(tables.accidents(spark, folder, numbered=False), days)
+
+
 def peak_rain_month(spark: SparkSession, folder: str) -> DataFrame:
     return R.peak_rain_month(R.weather_monthly(tables.accidents(spark, folder, numbered=False)))
 

@@ -37,6 +37,7 @@ JOBS = {
     "cause_vehicle_cross": reports.cause_vehicle_cross,
     "peak_rain_month": reports.peak_rain_month,
     "party_count_distribution": reports.party_count_distribution,
+    "accidents_by_day": reports.accidents_by_day,
     "monthly_rain_chart": reports.monthly_rain_chart,
     "enrich_accidents": dashboard.enrich_accidents,
     "enrich_parties": dashboard.enrich_parties,

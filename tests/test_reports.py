@@ -134,3 +134,10 @@ def test_peak_month_prefers_count_and_earliest_month(spark):
     assert (peak.month, peak.rain_n, peak.rain_pct) == (3, 1, 50.0)
     chart = [(r.month, r.is_peak) for r in reports.monthly_rain_chart(weather).collect()]
     assert chart == [(3, 1), (5, 0), (7, 0)]
+
+
+def test_daily_trend_counts_missing_days_as_zero(spark):
+    rows = [{"day": d, "district": "a"} for d in (1, 2, 2, 9)] + [{"day": 2, "district": None}, {"day": None}]
+    acc, _ = _facts(spark, rows)
+    got = [(r.district, r.date.day, r.n, r.window_n, r.avg_n) for r in reports.accidents_by_day(acc).collect()]
+    assert got == [(None, 2, 1, 1, 0.14), ("a", 1, 1, 1, 0.14), ("a", 2, 2, 3, 0.43), ("a", 9, 1, 1, 0.14)]

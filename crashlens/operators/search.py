@@ -86,11 +86,24 @@ def count_matches(accidents: DataFrame, month=None, district=None, severity=None
 
 
 def search_page(
-    accidents: DataFrame, month=None, district=None, severity=None, hour=None, limit: int = 100, offset: int = 0
+    accidents: DataFrame,
+    month=None,
+    district=None,
+    severity=None,
+    hour=None,
+    limit: int = 100,
+    offset: int = 0,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """A page of :func:`search_accidents`, each row carrying the filtered total, limit and offset."""
+    """A page of :func:`search_accidents`, each row carrying the filtered total, limit and offset.
+
+    ``counted`` holds the same accidents for the total when a cheaper plan of
+    them exists (the total never reads ``accident_id``); by default it is
+    ``accidents``.  The total is a one-row scalar subquery.
+    """
     page = search_accidents(accidents, month, district, severity, hour, limit, offset)
-    total = count_matches(accidents, month, district, severity, hour).select("matched").scalar()
+    source = accidents if counted is None else counted
+    total = count_matches(source, month, district, severity, hour).select("matched").scalar()
     return page.select(
         *SEARCH_COLUMNS,
         total.cast("long").alias("total"),

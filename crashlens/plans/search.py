@@ -15,10 +15,19 @@ def search_accidents(
 
 
 def count_matches(spark: SparkSession, folder: str, month=None, district=None, severity=None, hour=None) -> DataFrame:
-    return S.count_matches(tables.accidents(spark, folder), month, district, severity, hour)
+    return S.count_matches(tables.accidents(spark, folder, numbered=False), month, district, severity, hour)
 
 
 def search_page(
     spark: SparkSession, folder: str, month=None, district=None, severity=None, hour=None, limit: int = 100, offset: int = 0
 ) -> DataFrame:
-    return S.search_page(tables.accidents(spark, folder), month, district, severity, hour, limit, offset)
+    return S.search_page(
+        tables.accidents(spark, folder),
+        month,
+        district,
+        severity,
+        hour,
+        limit,
+        offset,
+        counted=tables.accidents(spark, folder, numbered=False),
+    )

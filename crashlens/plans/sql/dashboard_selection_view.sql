@@ -1,0 +1,86 @@
+, sel AS (SELECT * FROM enriched WHERE month BETWEEN 1 AND 12),
+kpis AS (
+    SELECT n, deaths, injuries,
+           CASE WHEN n = 0 THEN 0.0
+                ELSE CAST((200 * (deaths + injuries) + n) // (2 * n) AS DOUBLE) / 100 END AS casualties_per_accident
+    FROM (SELECT CAST(count(*) AS BIGINT) AS n,
+                 CAST(coalesce(sum(deaths_24h), 0) + coalesce(sum(deaths_2_30d), 0) AS BIGINT) AS deaths,
+                 CAST(coalesce(sum(injuries), 0) AS BIGINT) AS injuries
+          FROM sel)
+),
+monthly AS (
+    SELECT CAST(m.month AS INTEGER) AS month, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+    FROM range(1, 13) m(month) LEFT JOIN (SELECT month, count(*) AS n FROM sel GROUP BY month) c ON c.month = m.month
+),
+hourly AS (
+    SELECT CAST(h.hour AS INTEGER) AS hour, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+    FROM range(0, 24) h(hour) LEFT JOIN (SELECT hour, count(*) AS n FROM sel GROUP BY hour) c ON c.hour = h.hour
+),
+heat AS (
+    SELECT CAST(h.hour AS INTEGER) AS hour,
+           CAST(coalesce(c.mon, 0) AS BIGINT) AS mon, CAST(coalesce(c.tue, 0) AS BIGINT) AS tue,
+           CAST(coalesce(c.wed, 0) AS BIGINT) AS wed, CAST(coalesce(c.thu, 0) AS BIGINT) AS thu,
+           CAST(coalesce(c.fri, 0) AS BIGINT) AS fri, CAST(coalesce(c.sat, 0) AS BIGINT) AS sat,
+           CAST(coalesce(c.sun, 0) AS BIGINT) AS sun
+    FROM range(0, 24) h(hour)
+    LEFT JOIN (
+        SELECT hour,
+               count(*) FILTER (WHERE weekday_name = 'Monday') AS mon, count(*) FILTER (WHERE weekday_name = 'Tuesday') AS tue,
+               count(*) FILTER (WHERE weekday_name = 'Wednesday') AS wed, count(*) FILTER (WHERE weekday_name = 'Thursday') AS thu,
+               count(*) FILTER (WHERE weekday_name = 'Friday') AS fri, count(*) FILTER (WHERE weekday_name = 'Saturday') AS sat,
+               count(*) FILTER (WHERE weekday_name = 'Sunday') AS sun
+        FROM sel GROUP BY hour
+    ) c ON c.hour = h.hour
+),
+density AS (
+    SELECT CAST(floor(lon / 0.01) AS BIGINT) AS cell_x, CAST(floor(lat / 0.01) AS BIGINT) AS cell_y,
+           CAST(count(*) AS BIGINT) AS n
+    FROM sel WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY 1, 2
+),
+points AS (
+    SELECT accident_id, lon, lat, date, location, strftime(date, '%Y-%m-%d') || ' ' || location AS label
+    FROM sel WHERE is_fatal = 1 AND lon IS NOT NULL AND lat IS NOT NULL
+),
+causes AS (
+    SELECT cause_code, cause_label AS label, CAST(count(*) AS BIGINT) AS n
+    FROM sel WHERE cause_code IS NOT NULL AND cause_label IS NOT NULL
+    GROUP BY cause_code, cause_label ORDER BY n DESC, cause_code LIMIT 10
+),
+vehicles AS (
+    SELECT v.label AS vehicle_label, CAST(count(*) AS BIGINT) AS n
+    FROM parties p JOIN vehicle_codes v ON v.code = p.vehicle_code
+    WHERE p.accident_id IN (SELECT accident_id FROM sel)
+    GROUP BY v.label ORDER BY n DESC, vehicle_label LIMIT 10
+),
+cross_causes AS (SELECT * FROM causes ORDER BY n DESC, cause_code LIMIT 5),
+cross_counted AS (
+    SELECT t.cause_code, t.label AS cause_label, t.n AS cause_n, v.label AS vehicle_label, CAST(count(*) AS BIGINT) AS n
+    FROM parties p
+    JOIN cross_causes t ON t.cause_code = p.cause_code_individual
+    LEFT JOIN vehicle_codes v ON v.code = p.vehicle_code
+    WHERE p.accident_id IN (SELECT accident_id FROM sel)
+    GROUP BY ALL
+),
+cross_ranked AS (
+    SELECT *, sum(n) OVER (PARTITION BY cause_code) AS cause_total FROM cross_counted
+),
+cross_kept AS (
+    SELECT cause_code, cause_label, vehicle_label, n,
+           CAST((20000 * n + cause_total) // (2 * cause_total) AS DOUBLE) / 100 AS pct,
+           row_number() OVER (PARTITION BY cause_code ORDER BY n DESC, vehicle_label) AS rnk
+    FROM cross_ranked WHERE vehicle_label IS NOT NULL
+)
+SELECT 'kpis' AS panel, CAST(to_json({'n': n, 'deaths': deaths, 'injuries': injuries,
+                                      'casualties_per_accident': casualties_per_accident}) AS VARCHAR) AS record FROM kpis
+UNION ALL SELECT 'monthly', CAST(to_json({'month': month, 'n': n}) AS VARCHAR) FROM monthly
+UNION ALL SELECT 'hourly', CAST(to_json({'hour': hour, 'n': n}) AS VARCHAR) FROM hourly
+UNION ALL SELECT 'weekday_heat', CAST(to_json({'hour': hour, 'mon': mon, 'tue': tue, 'wed': wed, 'thu': thu,
+                                              'fri': fri, 'sat': sat, 'sun': sun}) AS VARCHAR) FROM heat
+UNION ALL SELECT 'density', CAST(to_json({'cell_x': cell_x, 'cell_y': cell_y, 'n': n}) AS VARCHAR) FROM density
+UNION ALL SELECT 'fatal_points', CAST(to_json({'accident_id': accident_id, 'lon': lon, 'lat': lat, 'date': date,
+                                              'location': location, 'label': label}) AS VARCHAR) FROM points
+UNION ALL SELECT 'top_causes', CAST(to_json({'cause_code': cause_code, 'label': label, 'n': n}) AS VARCHAR) FROM causes
+UNION ALL SELECT 'top_vehicles', CAST(to_json({'vehicle_label': vehicle_label, 'n': n}) AS VARCHAR) FROM vehicles
+UNION ALL SELECT 'selection_cross', CAST(to_json({'cause_code': cause_code, 'cause_label': cause_label,
+                                                 'vehicle_label': vehicle_label, 'n': n, 'pct': pct}) AS VARCHAR)
+          FROM cross_kept WHERE rnk <= 3

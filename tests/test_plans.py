@@ -70,3 +70,14 @@ def test_search_over_stored_star_prunes_partitions(spark, data_root, scratch):
     assert re.search(r"PartitionFilters: \[.*\(month#\d+ = 3\)", plan)
     assert "EqualTo(hour,8)" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.district_stats, reports.gender_stats, reports.cause_vehicle_cross, dashboard.kpi_values,
+     dashboard.weekday_heat, models.chi_square_tests, search.count_matches],
+    ids=lambda j: j.__name__,
+)
+def test_jobs_without_ids_skip_numbering(spark, data_root, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.01")))
+    assert "_block" not in plan and "_feed_file" not in plan

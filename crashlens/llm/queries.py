@@ -6,10 +6,12 @@ A corpus folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``lab
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import toxicity
+from crashlens.llm import packing, toxicity
 from crashlens.llm.common import training_row
 
 
@@ -31,3 +33,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents cut and packed into sequences of 2048 tokens; ids appear as checksums."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(documents(spark, folder), tokenizer, keep_ids=False)

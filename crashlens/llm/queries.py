@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import packing, toxicity
+from crashlens.llm import jaccard, packing, toxicity
 from crashlens.llm.common import training_row
 
 
@@ -39,3 +39,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     """All documents cut and packed into sequences of 2048 tokens; ids appear as checksums."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(documents(spark, folder), tokenizer, keep_ids=False)
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by nine tenths of their three-word shingles, by group."""
+    return jaccard.jaccard_groups(documents(spark, folder), words=3, percent=90)

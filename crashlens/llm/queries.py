@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import jaccard, packing, toxicity
+from crashlens.llm import jaccard, packing, pii, toxicity
 from crashlens.llm.common import training_row
 
 
@@ -44,3 +44,18 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by nine tenths of their three-word shingles, by group."""
     return jaccard.jaccard_groups(documents(spark, folder), words=3, percent=90)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts by kind and all spans as text."""
+    found = pii.with_spans(documents(spark, folder).select("doc_id", "text")).drop("text")
+
+    def written(spans) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("pii_spans", lambda s: s["kind"] != "term")
+    kinds = F.transform("pii_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pii.PATTERNS]
+    return found.select(
+        "doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("pii_spans")).alias("spans")
+    )

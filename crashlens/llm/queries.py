@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import jaccard, packing, pii, toxicity
+from crashlens.llm import jaccard, mixing, packing, pii, toxicity
 from crashlens.llm.common import training_row
 
 
@@ -59,3 +59,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("pii_spans")).alias("spans")
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document."""
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d["words"])
+    return mixing.draw_documents(documents(spark, folder)).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken")
+    )

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import jaccard, mixing, packing, pii, toxicity
-from crashlens.llm.common import training_row
+from crashlens.llm import chat, jaccard, mixing, order_minhash, packing, pii, quality_rules, toxicity
+from crashlens.llm.common import stored, training_row
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +67,60 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.draw_documents(documents(spark, folder)).select(
         "doc_id", "size", "source_size", "target", taken.alias("taken")
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the rules for clean prose, in the light of their source."""
+    return quality_rules.judge_quality(documents(spark, folder))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) rendered for training, as digests of what reads back."""
+    events = conversations.select(
+        "conv_id",
+        F.monotonically_increasing_id().alias("message_id"),
+        F.col("turn").alias("seq"),
+        F.lit("message").alias("kind"),
+        "role",
+        "text",
+    )
+    shown = chat.rendered(chat.final_messages(events)).select(
+        "conv_id", chat.formatted(F.col("segments")).alias("formatted"), chat.learned(F.col("segments")).alias("loss")
+    )
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return shown.withColumn("turns", chat.read_back(F.col("formatted"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def edit_fingerprints(edited: DataFrame) -> DataFrame:
+    """Fingerprints of texts and their edited versions, and how alike they and the next texts are.
+
+    ``edited`` has doc_id, text, edited_text and next_id.
+    """
+    marked = stored(
+        edited.select(
+            "doc_id",
+            "next_id",
+            F.length("text").cast("long").alias("n_chars"),
+            F.sha2("edited_text", 256).alias("edited_sha256"),
+            order_minhash.order_minhash(F.col("text")).alias("own"),
+            order_minhash.order_minhash(F.col("edited_text")).alias("changed"),
+        ),
+        "fingerprints",
+    )
+    following = marked.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
+    return marked.join(following, "next_id").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        order_minhash.written(F.col("own")).alias("fingerprint"),
+        order_minhash.written(F.col("changed")).alias("edited_fingerprint"),
+        order_minhash.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        order_minhash.likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )

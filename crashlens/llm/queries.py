@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import chat, jaccard, mixing, order_minhash, packing, pii, quality_rules, toxicity
+from crashlens.llm import chat, jaccard, mixing, neighbours, order_minhash, packing, pii, quality_rules, toxicity
 from crashlens.llm.common import stored, training_row
 
 
@@ -23,6 +23,18 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by a vote of its nearest labelled neighbours."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    model = neighbours.fit_neighbours(docs, labels(spark, folder))
+    return neighbours.score_quality(docs, model, score="score").select(
+        "doc_id",
+        (~training_row(F.col("doc_id"))).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity by a lexicon learned from the training labels."""
     docs = documents(spark, folder).select("doc_id", "text")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import chat, jaccard, mixing, neighbours, order_minhash, packing, pii, quality_rules, toxicity
+from crashlens.llm import chat, jaccard, mixing, neighbours, order_minhash, packing, pii, quality_rules, repeats, toxicity
 from crashlens.llm.common import stored, training_row
 
 
@@ -136,3 +136,9 @@ def edit_fingerprints(edited: DataFrame) -> DataFrame:
         order_minhash.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         order_minhash.likeness(F.col("own"), F.col("next")).alias("near_next"),
     )
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred earlier."""
+    left = repeats.without_repeats(documents(spark, folder))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

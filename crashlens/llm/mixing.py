@@ -184,7 +184,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     return (
         documents.join(draws, F.col("doc_id") == F.col("_id"))
         .withColumn("text", F.coalesce(text, "text"))
-        .repartitionByRange(4 * shards, "_draw.shard", "_draw.place")
+        .repartition(4 * shards, "_draw.shard", F.pmod("_draw.place", F.lit(4)))
         .sortWithinPartitions("_draw.shard", "_draw.place")
         .select(*documents.columns)
     )

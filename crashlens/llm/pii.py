@@ -165,7 +165,8 @@ def with_spans(documents: DataFrame, text: str = "text", spans: str = "pii_spans
     without an id get the base spans only; rows that share an id should share their text.
     """
     source = documents.select("doc_id", F.col(text).cast("string").alias("text"))
-    terms = disclosing_terms(source.where("doc_id is not null"), **thresholds)
+    # Written, its size is known, and the planner needn't shuffle texts for a few terms.
+    terms = stored(disclosing_terms(source.where("doc_id is not null"), **thresholds), "terms")
     named = terms.select(F.col("doc_id").alias("_id"), F.col("terms").alias("_terms"))
     return (
         documents.withColumn(spans, base_spans(F.col(text).cast("string")))

@@ -179,6 +179,9 @@ def chi_square_tests(frame: DataFrame, outcome: str = "is_fatal") -> DataFrame:
         "_p", F.when(F.col("dof") == 0, F.lit(1.0)).otherwise(chi2_upper_tail("dof", "_chi2"))
     )
     order = F.create_map(*[x for i, (t, _) in enumerate(TESTS) for x in (F.lit(t), F.lit(i))])
+    # A factor without any value has no table: its test says nothing, as with one level.
+    every = frame.sparkSession.createDataFrame([(t,) for t, _ in TESTS], "test string")
+    per_test = every.join(per_test, "test", "left").fillna({"dof": 0, "_chi2": 0.0, "_p": 1.0})
     return per_test.select(
         "test",
         F.round("_chi2", 3).alias("chi2"),

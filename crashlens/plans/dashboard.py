@@ -7,7 +7,6 @@ Every job takes the dashboard filters as keyword arguments (``month_from``,
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,19 +97,21 @@ def export_selection(spark: SparkSession, folder: str, target: str | None = None
     """Write every detail row of the selection as headed CSV (UTF-8 with BOM).
 
     The file omits ``accident_id``; it is written in parallel, one headed part
-    file per task.  Returns the rows written, with their ids.
+    file per task.  Returns the rows written, with their ids; they are computed once.
     """
-    rows = X.detail_rows(selection(spark, folder, **filters))
     out = job_folder(spark, folder, "selections", target)
     version = store.new_version(out)
+    rows_folder = store.join(out, version, "rows")
+    X.detail_rows(selection(spark, folder, **filters)).write.parquet(rows_folder)
+    rows = spark.read.parquet(rows_folder)
     export.write_csv(rows.drop("accident_id"), store.join(out, version, "selection"), single_file=False)
     store.publish(spark, out, version)
     return rows
 
 
 def dashboard_selection_view(spark: SparkSession, folder: str, cell_deg: float = 0.01, **filters) -> DataFrame:
-    """One dashboard refresh: the selection is filtered once and persisted, then
-    every panel is derived from it.
+    """One dashboard refresh: the selection is filtered once and stored, then every
+    panel is derived from the stored rows.
 
     Returns (panel, record) rows, one JSON record per panel row: kpis,
     monthly, hourly, weekday_heat, density, fatal_points, top_causes,
@@ -118,7 +119,9 @@ def dashboard_selection_view(spark: SparkSession, folder: str, cell_deg: float =
     """
     _, vehicles = tables.dimensions(spark, folder)
     parties = tables.parties(spark, folder)
-    sel = selection(spark, folder, **filters).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = store.join(job_folder(spark, folder, "dashboard"), store.new_version(folder))
+    selection(spark, folder, **filters).write.parquet(stored)
+    sel = spark.read.parquet(stored)
     panels = {
         "kpis": X.kpi_values(sel),
         "monthly": X.monthly_counts(spark, sel),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import accident_ids, clean
 from crashlens.plans import tables
 from crashlens.plans.outputs import job_folder
+from crashlens.sources import store
 from crashlens.sources.star import STAR_TABLES, read_star_tables, write_star_tables
 
 
@@ -63,8 +64,18 @@ def build_parties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def code_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """The vehicle dimension with categories (the cause dimension is :func:`cause_codes`)."""
-    return tables.dimensions(spark, folder)[1]
+    """The vehicle dimension with categories; the cause dimension is stored beside it.
+
+    The newest version under the job folder ``dimensions`` holds both, as ``cause_codes``
+    and ``vehicle_codes``.
+    """
+    causes, vehicles = tables.dimensions(spark, folder)
+    out = job_folder(spark, folder, "dimensions")
+    version = store.new_version(out)
+    causes.write.parquet(store.join(out, version, "cause_codes"))
+    vehicles.write.parquet(store.join(out, version, "vehicle_codes"))
+    store.publish(spark, out, version)
+    return vehicles
 
 
 def cause_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from crashlens.operators import reports as R
 from crashlens.plans import tables
 from crashlens.plans.outputs import job_folder
 from crashlens.sources import export, store
+from crashlens.sources.feed import CAUSE_CODE_LIST, PARTY_FEED, VEHICLE_CODE_LIST, table_path
 
 
 def monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,6 +153,9 @@ def report_by_name(spark: SparkSession, folder: str, name: str = "districts") ->
         raise UnknownReportError(
             f"report {name!r} not found; valid names: {', '.join(SERVICE_REPORT_NAMES)}"
         )
+    lacking = [t for t in (PARTY_FEED, CAUSE_CODE_LIST, VEHICLE_CODE_LIST) if not store.exists(spark, table_path(folder, t))]
+    if lacking:
+        raise store.NotBuiltError(f"report {name!r} is unavailable: {folder} lacks {', '.join(lacking)}")
     causes, vehicles = tables.dimensions(spark, folder)
     report = standard_report(
         SERVICE_REPORT_NAMES[name],

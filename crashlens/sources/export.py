@@ -21,7 +21,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool) -> None:
     """Headed UTF-8 CSV with a BOM at a new path.
 
     Text is written exactly, leading and trailing spaces included (Spark's
-    writer trims them by default, which would merge '10X' and '10X ').
+    writer trims them by default, which would merge '10X' and '10X ').  Quotes are
+    doubled; an empty field is NULL, a quoted empty one an empty text.
 
     ``single_file`` writes one part file and is meant for small report tables;
     selections and other large outputs are written in parallel, one headed part
@@ -36,6 +37,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool) -> None:
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
         .csv(path)
@@ -43,7 +45,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with a declared schema (the BOM is stripped)."""
+    """Read an export back with a declared schema, value for value (the BOM is stripped)."""
     return (
         spark.read.schema(schema)
         .option("header", "true")
@@ -51,5 +53,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "true")
+        .option("escape", '"')
+        .option("multiLine", "true")  # line breaks inside quoted text
+        .option("nullValue", "\u0000")  # never in a field, so a quoted empty text stays one
         .csv(path)
     )

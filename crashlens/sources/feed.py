@@ -10,11 +10,12 @@ row order alone.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.sources import schemas
+from crashlens.sources import schemas, store
 
 PARTY_FEED = "party_feed"
 CAUSE_CODE_LIST = "cause_code_list"
@@ -73,7 +74,9 @@ def read_party_csv(
 ) -> DataFrame:
     """Read police CSV exports into the feed schema, keeping file order.
 
-    Columns are picked by header name, in any order; extra columns are ignored.
+    Columns are picked by each file's own header, in any order; extra columns are
+    ignored.  Files with equal headers are read together.  A quote inside quoted text
+    is doubled.
     ``feed_file`` is the file name and ``row_no`` the 1-based data line within
     that file.  Lines are numbered without collecting anything: each input split
     is a contiguous byte range of one file, so a row's line is its position inside
@@ -81,37 +84,48 @@ def read_party_csv(
     """
     headers = headers or schemas.CSV_HEADERS
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    groups: dict[str, list[str]] = {}
+    for path in sorted(r["path"] for r in spark.read.format("binaryFile").load(paths).select("path").collect()):
+        groups.setdefault(store.first_line(spark, path, encoding), []).append(path)
+    if not groups:
+        raise FileNotFoundError(f"no CSV files under {paths}")
+    parts = [_scan_csv(spark, files, encoding, headers) for files in groups.values()]
+    scanned = reduce(DataFrame.unionByName, parts)
+    splits = scanned.groupBy("_path", "_split").agg(
+        F.min("_rowid").alias("_first_rowid"), F.count(F.lit(1)).alias("_rows")
+    )
+    by_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_rows_before", F.coalesce(F.sum("_rows").over(by_file), F.lit(0)))
+    positioned = scanned.join(splits.drop("_rows"), ["_path", "_split"]).withColumn(
+        "row_no", F.col("_rows_before") + F.col("_rowid") - F.col("_first_rowid") + 1
+    )
+    return conform_feed(_parse_csv_values(positioned))
+
+
+def _scan_csv(spark: SparkSession, files: list[str], encoding: str, headers: dict) -> DataFrame:
+    """Text columns of files that share one header, with each row's place in its input split."""
     raw = (
         spark.read.option("header", "true")
         .option("encoding", encoding)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
-        .csv(paths)
+        .csv(files)
     )
     present = set(raw.columns)
     missing = [h for h in headers.values() if h not in present]
     if missing:
         raise MissingColumnsError(f"party feed CSV lacks required column(s): {', '.join(missing)}")
-
-    # Position inside the split, fixed at the scan before any exchange.
-    scanned = raw.select(
+    # The place is fixed at the scan, before any exchange.
+    return raw.select(
         *[F.col(f"`{h}`").alias(n) for n, h in headers.items()],
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("feed_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_rowid"),
     )
-    splits = scanned.groupBy("_path", "_split").agg(
-        F.min("_rowid").alias("_first_rowid"), F.count(F.lit(1)).alias("_rows")
-    )
-    by_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_rows_before", F.coalesce(F.sum("_rows").over(by_file), F.lit(0)))
-    positioned = scanned.join(splits.drop("_rows"), ["_path", "_split"]).withColumn(
-        "row_no", F.col("_rows_before") + F.col("_rowid") - F.col("_first_rowid") + 1
-    )
-    return conform_feed(_parse_csv_values(positioned))
 
 
 def _parse_csv_values(df: DataFrame) -> DataFrame:

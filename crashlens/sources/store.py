@@ -71,13 +71,33 @@ def current_folder(spark: SparkSession, target: str, what: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (a new path; never overwrites)."""
+    """Write a small UTF-8 text file at a new path.
+
+    The text goes to a temporary name first and then gets its own, so the file is
+    either absent or whole, even if the writer stops half-way.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    _, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, p):
+        raise OSError(f"could not name {path}")
+
+
+def first_line(spark: SparkSession, path: str, encoding: str) -> str:
+    """The first line of a text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        io = spark._jvm.java.io
+        return str(io.BufferedReader(io.InputStreamReader(stream, encoding)).readLine() or "")
+    finally:
+        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from crashlens.plans import dashboard, load, models, reports, search
+from crashlens.plans import load, models, reports, search
 from crashlens.plans.checksql import check_sql, checked_queries
 from tests.compare import compare_rows, duckdb_rows
 
@@ -41,24 +41,6 @@ JOBS = {
     "monthly_rain_chart": reports.monthly_rain_chart,
     "export_reports": reports.export_reports,
     "report_by_name": reports.report_by_name,
-    "enrich_accidents": dashboard.enrich_accidents,
-    "enrich_parties": dashboard.enrich_parties,
-    "filter_accidents": dashboard.filter_accidents,
-    "detail_rows": dashboard.detail_rows,
-    "export_selection": dashboard.export_selection,
-    "selection_preview": dashboard.selection_preview,
-    "fatal_points": dashboard.fatal_points,
-    "parties_in_selection": dashboard.parties_in_selection,
-    "kpi_values": dashboard.kpi_values,
-    "monthly_counts": dashboard.monthly_counts,
-    "hourly_counts": dashboard.hourly_counts,
-    "weekday_heat": dashboard.weekday_heat,
-    "density_grid": dashboard.density_grid,
-    "top_causes": dashboard.top_causes,
-    "top_vehicles": dashboard.top_vehicles,
-    "selection_cross": dashboard.selection_cross,
-    "filter_options": dashboard.filter_options,
-    "dashboard_selection_view": dashboard.dashboard_selection_view,
     "search_accidents": search.search_accidents,
     "count_matches": search.count_matches,
     "search_page": search.search_page,

@@ -61,3 +61,19 @@ def test_missing_header_fails_clearly(spark):
 
     with pytest.raises(ValueError, match="發生日"):
         read_party_csv(spark, folder)
+
+
+def test_each_file_keeps_its_own_column_order_and_quotes(spark):
+    """Two made-up files; the second has its columns reversed and doubled quotes in a text."""
+    folder = tempfile.mkdtemp(prefix="csvfeed-", dir="/tmp")
+    _write_cp950(os.path.join(folder, "a.csv"), [_row("1", "東路")])
+    names = list(schemas.CSV_HEADERS)
+    values = dict(zip(names, _row("1", '"He said ""X"" here"')))
+    lines = [",".join(schemas.CSV_HEADERS[n] for n in reversed(names)), ",".join(values[n] for n in reversed(names))]
+    with open(os.path.join(folder, "b.csv"), "wb") as fh:
+        fh.write(("\r\n".join(lines) + "\r\n").encode("cp950"))
+    rows = read_party_csv(spark, folder).orderBy("feed_file").collect()
+    assert [(r.feed_file, r.month, r.day, r.hour, r.location) for r in rows] == [
+        ("a.csv", 5, 21, 22, "東路"),
+        ("b.csv", 5, 21, 22, 'He said "X" here'),
+    ]

@@ -3,7 +3,11 @@
 import os
 import tempfile
 
+import pytest
+
 from crashlens.operators import clean
+from crashlens.sources import store
+from crashlens.streaming import ingest
 from crashlens.streaming.ingest import read_ingested, start_feed_ingest
 from tests.feeds import make_feed
 
@@ -68,3 +72,42 @@ def test_csv_files_ingested_in_name_order(spark):
     assert [r.location for r in read_ingested(spark, target, "accidents").orderBy("accident_id").collect()] == [
         "許功蓋路", "新案", "末案", "重送"
     ]
+
+
+def _three_files(spark):
+    return make_feed(spark, [{"feed_file": f, "party_seq": s} for f in ("f1", "f2", "f3") for s in (2, 1, 1)])
+
+
+def test_backlog_written_out_of_name_order(spark):
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    feed = _three_files(spark)
+    for name in ("f3", "f1", "f2"):
+        _land(feed, f"{run}/landing", name)
+    start_feed_ingest(spark, f"{run}/landing/*/*.parquet", f"{run}/target").awaitTermination()
+    got = read_ingested(spark, f"{run}/target", "parties").orderBy("accident_id").collect()
+    assert sorted(got, key=repr) == sorted(clean.build_parties(feed).collect(), key=repr)
+
+
+def test_stop_while_the_marker_is_written(spark, monkeypatch):
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    feed, write = _three_files(spark), store.write_text
+
+    def stopped(session, path, text):
+        write(session, f"{path}.unfinished.draft", text[:5])
+        raise KeyboardInterrupt("stopped for the test")
+
+    monkeypatch.setattr(store, "write_text", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.ingest_batch(spark, feed, 0, f"{run}/target")
+    monkeypatch.setattr(store, "write_text", write)
+    assert read_ingested(spark, f"{run}/target").count() == 0
+    ingest.ingest_batch(spark, feed, 0, f"{run}/target")
+    ingest.ingest_batch(spark, feed, 0, f"{run}/target")
+    assert read_ingested(spark, f"{run}/target").count() == 6
+
+
+def test_second_checkpoint_on_a_target_fails(spark):
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    ingest.ingest_batch(spark, _three_files(spark), 0, f"{run}/target", stream="one")
+    with pytest.raises(ingest.StreamMismatchError):
+        ingest.ingest_batch(spark, _three_files(spark), 0, f"{run}/target", stream="two")

@@ -8,6 +8,7 @@ document with a smaller id, or earlier in the same one.
    a window have the same anchor.  Neighbouring windows mostly share one and form a segment.
 2. *Equal segments.*  Segments are shuffled by anchor.  Of equal ones all but the first are
    repeats, whole; this settles copied documents and passages without comparing texts.
+   Those that a document repeats itself are settled where it is read.
 3. *Suffix sort.*  What is left are anchors with several different segments, of which only
    the first of each kind matters.  Their suffixes from the anchor onwards are merge-sorted,
    and so are their reversed prefixes.  Two suffixes are compared by a binary search for
@@ -88,7 +89,14 @@ def _segments(length: int):
                 ids = np.repeat(rows["doc_id"].to_numpy(dtype=np.int64), [len(f[0]) for f in found])
                 anchor, content, start, size, at = (np.concatenate([f[i] for f in found]) for i in range(5))
                 where = start << 24 | size << 12 | at
-                yield pd.DataFrame({"anchor": anchor, "content": content, "doc_id": ids, "place": where})
+                # Segments that a text repeats itself need no comparison: they are spread, not sent to their anchor.
+                order = np.lexsort((start, content, ids))
+                same = (np.diff(ids[order]) == 0) & (np.diff(content[order]) == 0)
+                own = np.zeros(len(ids), dtype=bool)
+                own[order[1:][same]] = True
+                spread = _mixed(ids.astype(np.uint64) ^ _mixed(start.astype(np.uint64))).view(np.int64)
+                anchor = np.where(own, spread, anchor)
+                yield pd.DataFrame({"anchor": anchor, "content": content, "doc_id": ids, "place": where, "own": own})
 
     return run
 
@@ -187,12 +195,13 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """(doc_id, spans): the byte spans of each document that repeat earlier text; they may overlap."""
     source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    segments = source.mapInPandas(_segments(length), "anchor long, content long, doc_id long, place long")
+    segments = source.mapInPandas(_segments(length), "anchor long, content long, doc_id long, place long, own boolean")
     anchor = Window.partitionBy("anchor")
     earlier = Window.partitionBy("anchor").orderBy("content", "doc_id", "place")
-    marked = segments.withColumn("again", F.coalesce(F.lag("content").over(earlier) == F.col("content"), F.lit(False)))
+    equal = F.coalesce(F.lag("content").over(earlier) == F.col("content"), F.lit(False))
+    marked = segments.withColumn("again", F.col("own") | equal)
     marked = marked.withColumn("several", F.min("content").over(anchor) != F.max("content").over(anchor))
-    marked = stored(marked.where("again or several").drop("content", "several"), "segments")
+    marked = stored(marked.where("again or several").drop("content", "several", "own"), "segments")
 
     start, size = F.shiftright("place", 24), F.shiftright("place", 12).bitwiseAND(F.lit(4095))
     whole = marked.where("again").select("doc_id", start.alias("start"), (start + size).alias("end"))

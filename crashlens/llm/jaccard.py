@@ -8,8 +8,9 @@
 3. A *signature tree* joins each cluster: leaves are the sets as token bitmaps, each node
    holds the OR of its children's bitmaps and their range of sizes.  The tree is traversed
    against itself; a pair of nodes is dropped when even the largest possible overlap can't
-   reach the threshold, or when everything below is linked already.  Clusters too large for
-   one task are cut into blocks by size, and pairs of blocks are joined.
+   reach the threshold, or when everything below is linked already.  A first pass over
+   narrow bitmaps splits the clusters, a second one over the texts is exact.  Clusters too
+   large for one task are cut into blocks by size, and pairs of blocks are joined.
 
 No pair at or above the threshold is lost, and linked groups are given by their smallest
 id, so copies are never expanded into pairs.
@@ -29,8 +30,9 @@ from crashlens.llm.components import connected_components
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
-#: Shingles that a block of a cluster holds at most, unless a single document has more.
-BLOCK_TOKENS = 1 << 18
+#: Shingles that a block of a cluster holds at most, unless a single document has more:
+#: as signatures, and as texts.
+SIGNATURE_BLOCK, TEXT_BLOCK = 1 << 18, 1 << 18
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -113,53 +115,49 @@ def _sketches(words: int, percent: int):
                         int(tokens.sum(dtype=np.uint64).astype(np.int64)),
                         int(_mixed(tokens).sum(dtype=np.uint64).astype(np.int64)),
                         slice_keys(tokens, percent).view(np.int64),
+                        signature(tokens),
                     )
                 )
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "sum1", "sum2", "keys"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "sum1", "sum2", "keys", "bits"]).astype({"doc_id": "Int64"})
 
     return run
 
 
-def tree_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect what the similar pairs among ``sets`` connect, each a similar pair.
+def traverse(bits: np.ndarray, sizes: np.ndarray, percent: int, may_pair, exact: bool = False) -> list[tuple[int, int]]:
+    """Links among sets in ascending order of size, given as bitmaps, by a tree joined with itself.
 
-    With ``side`` only pairs across the two sides count.
+    Tokens may share a bit: an overlap is at most the common bits plus the tokens that either
+    set has beyond its bits.  A link is a pair that can reach ``percent`` by this bound, for
+    which ``may_pair(x, y)`` holds; pairs that other links connect already are left out.
+    With ``exact`` every token that two sets share has a bit of its own.
     """
-    sizes = np.array([len(s) for s in sets])
-    order = np.argsort(sizes, kind="stable")
-    sizes, sides = sizes[order], None if side is None else side[order]
-    tokens, column, seen = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
-    shared = np.cumsum(seen > 1) - 1  # a token of one set only can't be in an overlap
-    width = int(shared[-1] + 1 + 63) // 64 if len(shared) else 0
-    if not width:
-        return []
-    row, keep = np.repeat(np.arange(len(sets)), sizes), seen[column] > 1
-    bits = np.zeros((len(sets), width), dtype=np.uint64)
-    place = shared[column[keep]]
-    np.bitwise_or.at(bits, (row[keep], place // 64), np.uint64(1) << (place % 64).astype(np.uint64))
-
-    levels = [(bits, sizes, sizes)]
+    spare = np.zeros_like(sizes) if exact else sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    levels = [(bits, sizes, sizes, spare)]
     while len(levels[-1][0]) > 8:
-        below, low, high = levels[-1]
+        below, low, high, over = levels[-1]
         first = np.arange(0, len(below), 8)
         levels.append(
-            (np.bitwise_or.reduceat(below, first), np.minimum.reduceat(low, first), np.maximum.reduceat(high, first))
+            (
+                np.bitwise_or.reduceat(below, first),
+                np.minimum.reduceat(low, first),
+                np.maximum.reduceat(high, first),
+                np.maximum.reduceat(over, first),
+            )
         )
-    group, links = np.arange(len(sets)), []
+    group, links, chunk = np.arange(len(bits)), [], max(1, (1 << 21) // bits.shape[1])
     a, b = np.triu_indices(len(levels[-1][0]))
     for depth in range(len(levels) - 1, -1, -1):
-        signature, low, high = levels[depth]
+        signature, low, high, over = levels[depth]
         possible = high[a] * 100 >= percent * low[b]  # sizes ascend, so b's are the larger
         a, b = a[possible], b[possible]
         kept = []
-        for part in range(0, len(a), chunk := max(1, (1 << 21) // width)):
+        for part in range(0, len(a), chunk):
             x, y = a[part : part + chunk], b[part : part + chunk]
             if not depth:
-                open_pairs = (x != y) & (group[x] != group[y])
-                if sides is not None:
-                    open_pairs &= sides[x] != sides[y]
-                x, y = x[open_pairs], y[open_pairs]
+                wanted = (group[x] != group[y]) & may_pair(x, y)
+                x, y = x[wanted], y[wanted]
             overlap = np.bitwise_count(signature[x] & signature[y]).sum(axis=1, dtype=np.int64)
+            overlap += np.minimum(over[x], over[y])
             enough = overlap * (100 + percent) >= percent * (low[x] + low[y])
             x, y = x[enough], y[enough]
             if depth:
@@ -167,7 +165,7 @@ def tree_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = N
                 continue
             for i, j in zip(x.tolist(), y.tolist()):
                 if group[i] != group[j]:
-                    links.append((int(order[i]), int(order[j])))
+                    links.append((i, j))
                     group[group == group[j]] = group[i]
         if not depth or not kept:
             break
@@ -180,6 +178,68 @@ def tree_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = N
     return links
 
 
+def tree_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect what the similar pairs among ``sets`` connect, each a similar pair.
+
+    With ``side`` only pairs across the two sides count.
+    """
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    _, column, seen = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    shared = np.cumsum(seen > 1) - 1  # a token of one set only can't be in an overlap
+    width = int(shared[-1] + 1 + 63) // 64 if len(shared) else 0
+    if not width:
+        return []
+    row, keep = np.repeat(np.arange(len(sets)), sizes), seen[column] > 1
+    bits = np.zeros((len(sets), width), dtype=np.uint64)
+    place = shared[column[keep]]
+    np.bitwise_or.at(bits, (row[keep], place // 64), np.uint64(1) << (place % 64).astype(np.uint64))
+    # Each shared token has a bit of its own, so the bound is the overlap itself.
+    across = (lambda x, y: x != y) if side is None else (lambda x, y: side[order[x]] != side[order[y]])
+    return [(int(order[i]), int(order[j])) for i, j in traverse(bits, sizes, percent, across, exact=True)]
+
+
+def signature(tokens: np.ndarray) -> bytes:
+    """A bitmap with four to eight bits per token, its width a power of two."""
+    width = max(64, 1 << int(4 * len(tokens) - 1).bit_length()) if len(tokens) else 64
+    flags = np.zeros(width, dtype=bool)
+    flags[(tokens & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(flags, bitorder="little").tobytes()
+
+
+def signature_links(bitmaps: list[bytes], sizes: np.ndarray, percent: int, side: np.ndarray | None) -> list[tuple[int, int]]:
+    """Links among all pairs that may be similar by their signatures.
+
+    Similar sets have widths that are equal or one doubling apart; the wider one is folded.
+    """
+    widths, links = np.array([len(b) for b in bitmaps]), []
+    for width in np.unique(widths):
+        own = np.flatnonzero((widths == width) | (widths == 2 * width))
+        own = own[np.argsort(sizes[own], kind="stable")]
+        rows = [np.frombuffer(bitmaps[i], dtype=np.uint64) for i in own]
+        bits = np.stack([r if 8 * len(r) == width else r[: len(r) // 2] | r[len(r) // 2 :] for r in rows])
+        narrow, sides = widths[own] == width, None if side is None else side[own]
+
+        def may_pair(x: np.ndarray, y: np.ndarray, narrow=narrow, sides=sides) -> np.ndarray:
+            return (x != y) & (narrow[x] | narrow[y]) & (True if sides is None else sides[x] != sides[y])
+
+        links += [(int(own[i]), int(own[j])) for i, j in traverse(bits, sizes[own], percent, may_pair)]
+    return links
+
+
+def _split_clusters(percent: int):
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for (_, left, right), part in frame.groupby(["cluster", "left", "right"], sort=False):
+            ids, side = part["doc_id"].to_numpy(), None if left == right else (part["block"] == right).to_numpy()
+            links = signature_links(part["bits"].to_list(), part["n"].to_numpy(), percent, side)
+            found += [(ids[i], ids[j]) for i, j in links]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
 def _join_clusters(words: int, percent: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         shingles, found = Shingler(words), []
@@ -192,6 +252,26 @@ def _join_clusters(words: int, percent: int):
     return run
 
 
+def _block_pairs(clusters: DataFrame, sizes: DataFrame, capacity: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Members of each cluster in blocks of bounded size, smaller sets first, and the pairs of
+    blocks to join: (cluster, block, left, right, task), a row for each side."""
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).unionByName(
+        clusters.select(F.col("component").alias("doc_id"), F.col("component").alias("cluster")).distinct()
+    )
+    filled = F.sum("n").over(Window.partitionBy("cluster").orderBy("n", "doc_id"))
+    members = stored(members.join(sizes, "doc_id").withColumn("block", F.floor(filled / capacity)), "members")
+    blocks = members.groupBy("cluster", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    left = blocks.select("cluster", F.col("block").alias("left"), F.col("high").alias("left_high"))
+    right = blocks.select("cluster", F.col("block").alias("right"), F.col("low").alias("right_low"))
+    pairs = left.join(right, "cluster").where(f"left <= right and left_high * 100 >= {percent} * right_low")
+    # Small clusters share tasks, by a hash; the number of tasks follows the shingles.
+    tasks = int(members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // capacity) + 1
+    task = F.pmod(F.xxhash64("cluster", "left", "right"), F.lit(tasks))
+    task = F.when(F.col("left") == F.col("right"), task).otherwise(-1 - task)
+    sides = F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
+    return members, pairs.select("cluster", "left", "right", task.alias("task"), sides)
+
+
 def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
@@ -199,10 +279,12 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     similarity of at least ``percent`` / 100; component_id is the smallest id reachable by
     links.  A text with fewer words is one shingle; one without words, or null, has none
     and is linked with nothing.  Rows without an id keep a null component.  Repeated ids
-    give repeated rows.
+    give repeated rows.  ``percent`` is at least 50.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be from 50 to 100, not {percent}")
     source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, n long, sum1 long, sum2 long, keys array<long>"
+    schema = "doc_id long, n long, sum1 long, sum2 long, keys array<long>, bits binary"
     sketches = stored(source.mapInPandas(_sketches(words, percent), schema), "sketches")
     same = ["n", "sum1", "sum2"]
     classes = sketches.where("n > 0").groupBy(same).agg(F.min("doc_id").alias("first"))
@@ -213,30 +295,16 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     pivot = keys.withColumn("pivot", F.min("doc_id").over(Window.partitionBy("key")))
     clusters = connected_components(pivot.where("pivot < doc_id").select("doc_id", "pivot").distinct())
 
-    # Members of each cluster in blocks of bounded size, smaller sets first.
-    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).unionByName(
-        clusters.select(F.col("component").alias("doc_id"), F.col("component").alias("cluster")).distinct()
-    )
+    # Common passages can chain many unlike documents; their signatures tell most apart.
     sizes = sketches.select("doc_id", "n").dropDuplicates(["doc_id"])
-    filled = F.sum("n").over(Window.partitionBy("cluster").orderBy("n", "doc_id"))
-    members = members.join(sizes, "doc_id").withColumn("block", F.floor(filled / BLOCK_TOKENS))
-    members = stored(members, "members")
-    blocks = members.groupBy("cluster", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    left = blocks.select("cluster", F.col("block").alias("left"), F.col("high").alias("left_high"))
-    right = blocks.select("cluster", F.col("block").alias("right"), F.col("low").alias("right_low"))
-    pairs = left.join(right, "cluster").where(f"left <= right and left_high * 100 >= {percent} * right_low")
-    pairs = pairs.select("cluster", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-
-    total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    tasks = int(total // BLOCK_TOKENS) + 1
-    texts = source.join(members.select("doc_id", "cluster", "block"), "doc_id").dropDuplicates(["doc_id"])
-    links = (
-        texts.join(pairs, ["cluster", "block"])
-        .withColumn("task", F.when(F.col("left") == F.col("right"), F.pmod(F.xxhash64("cluster", "left"), F.lit(tasks))))
-        .withColumn("task", F.coalesce("task", -1 - F.pmod(F.xxhash64("cluster", "left", "right"), F.lit(tasks))))
-        .groupBy("task")
-        .applyInPandas(_join_clusters(words, percent), "a long, b long")
-    )
+    members, pairs = _block_pairs(clusters, sizes, SIGNATURE_BLOCK, percent)
+    bits = sketches.select("doc_id", "bits").dropDuplicates(["doc_id"])
+    alike = members.join(bits, "doc_id").join(pairs, ["cluster", "block"])
+    clusters = connected_components(alike.groupBy("task").applyInPandas(_split_clusters(percent), "a long, b long"))
+
+    members, pairs = _block_pairs(clusters, sizes, TEXT_BLOCK, percent)
+    texts = source.join(members.drop("n"), "doc_id").dropDuplicates(["doc_id"]).join(pairs, ["cluster", "block"])
+    links = texts.groupBy("task").applyInPandas(_join_clusters(words, percent), "a long, b long")
     linked = connected_components(links)
 
     return (

@@ -144,37 +144,34 @@ def traverse(bits: np.ndarray, sizes: np.ndarray, percent: int, may_pair, exact:
                 np.maximum.reduceat(over, first),
             )
         )
-    group, links, chunk = np.arange(len(bits)), [], max(1, (1 << 21) // bits.shape[1])
-    a, b = np.triu_indices(len(levels[-1][0]))
-    for depth in range(len(levels) - 1, -1, -1):
+    group, links, step = np.arange(len(bits)), [], np.arange(8)
+    # Depth first and a few pairs at a time, so that memory stays bounded however many sets are alike.
+    waiting = [(len(levels) - 1, *np.triu_indices(len(levels[-1][0])))]
+    while waiting:
+        depth, a, b = waiting.pop()
         signature, low, high, over = levels[depth]
+        chunk = max(1, min(1 << (13 if depth else 17), (1 << 20) // bits.shape[1]))
+        if len(a) > chunk:
+            waiting.append((depth, a[chunk:], b[chunk:]))
+            a, b = a[:chunk], b[:chunk]
         possible = high[a] * 100 >= percent * low[b]  # sizes ascend, so b's are the larger
+        if not depth:
+            possible &= (group[a] != group[b]) & may_pair(a, b)
         a, b = a[possible], b[possible]
-        kept = []
-        for part in range(0, len(a), chunk):
-            x, y = a[part : part + chunk], b[part : part + chunk]
-            if not depth:
-                wanted = (group[x] != group[y]) & may_pair(x, y)
-                x, y = x[wanted], y[wanted]
-            overlap = np.bitwise_count(signature[x] & signature[y]).sum(axis=1, dtype=np.int64)
-            overlap += np.minimum(over[x], over[y])
-            enough = overlap * (100 + percent) >= percent * (low[x] + low[y])
-            x, y = x[enough], y[enough]
-            if depth:
-                kept.append((x, y))
-                continue
-            for i, j in zip(x.tolist(), y.tolist()):
-                if group[i] != group[j]:
-                    links.append((i, j))
-                    group[group == group[j]] = group[i]
-        if not depth or not kept:
-            break
-        a, b = (np.concatenate(z) for z in zip(*kept))
-        step = np.arange(8)
-        x = (a[:, None, None] * 8 + step[None, :, None] + 0 * step[None, None, :]).ravel()
-        y = (b[:, None, None] * 8 + step[None, None, :] + 0 * step[None, :, None]).ravel()
-        inside = (x <= y) & (y < len(levels[depth - 1][0]))
-        a, b = x[inside], y[inside]
+        overlap = np.bitwise_count(signature[a] & signature[b]).sum(axis=1, dtype=np.int64)
+        overlap += np.minimum(over[a], over[b])
+        enough = overlap * (100 + percent) >= percent * (low[a] + low[b])
+        a, b = a[enough], b[enough]
+        if depth:
+            x = (a[:, None, None] * 8 + step[None, :, None] + 0 * step[None, None, :]).ravel()
+            y = (b[:, None, None] * 8 + step[None, None, :] + 0 * step[None, :, None]).ravel()
+            inside = (x <= y) & (y < len(levels[depth - 1][0]))
+            waiting.append((depth - 1, x[inside], y[inside]))
+            continue
+        for i, j in zip(a.tolist(), b.tolist()):
+            if group[i] != group[j]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
     return links
 
 
@@ -264,10 +261,10 @@ def _block_pairs(clusters: DataFrame, sizes: DataFrame, capacity: int, percent:
     left = blocks.select("cluster", F.col("block").alias("left"), F.col("high").alias("left_high"))
     right = blocks.select("cluster", F.col("block").alias("right"), F.col("low").alias("right_low"))
     pairs = left.join(right, "cluster").where(f"left <= right and left_high * 100 >= {percent} * right_low")
-    # Small clusters share tasks, by a hash; the number of tasks follows the shingles.
+    # Small clusters share groups, by a hash; two different blocks have a group to themselves.
     tasks = int(members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // capacity) + 1
-    task = F.pmod(F.xxhash64("cluster", "left", "right"), F.lit(tasks))
-    task = F.when(F.col("left") == F.col("right"), task).otherwise(-1 - task)
+    task = F.xxhash64("cluster", "left", "right")
+    task = F.when(F.col("left") == F.col("right"), F.pmod(task, F.lit(tasks))).otherwise(task)
     sides = F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
     return members, pairs.select("cluster", "left", "right", task.alias("task"), sides)
 

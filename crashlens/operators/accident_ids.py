@@ -8,13 +8,13 @@ may cross from one file into the next.
 
 A single running sum over the whole feed would put every row in one task.
 Instead positions are cut into blocks of ``block_rows`` consecutive rows of one
-file, and blocks into superblocks of ``SUPERBLOCK_BLOCKS`` blocks:
+file, and blocks into superblocks of 2^``SUPERBLOCK_BITS`` blocks:
 
 1. count the start rows of each block (a partial aggregate on three columns);
 2. turn those counts into offsets: a running sum over the blocks of each
    superblock, a running sum over the superblocks of each file, and a running
    sum over the per-file totals.  Every window runs over a bounded group - at
-   most ``SUPERBLOCK_BLOCKS`` blocks, or one row per 2^27 feed rows of a file,
+   most 2^``SUPERBLOCK_BITS`` blocks, or one row per 2^27 feed rows of a file,
    or one row per file;
 3. number the rows inside each block with a window partitioned by block and add
    the block's offset.
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 1 << 15
-SUPERBLOCK_BLOCKS = 1 << 12
+SUPERBLOCK_BITS = 12
 
 _FILE = "_feed_file"
 _BLOCK = "_block"
@@ -43,10 +43,16 @@ def _is_start(party_seq: str = "party_seq"):
 
 
 def _with_block(feed: DataFrame, file_col: str, pos_col: str, block_rows: int) -> DataFrame:
+    """``feed`` with its file and block, neither of them null.
+
+    Joins add no null filters for such keys, so all offset levels read one and the same
+    aggregate of the feed, which Spark then computes once.
+    """
+    block = F.floor(F.col(pos_col) / F.lit(float(block_rows))).cast("long")
     return (
-        feed.withColumn(_FILE, F.col(file_col))
+        feed.withColumn(_FILE, F.coalesce(F.col(file_col), F.lit("")))
         .withColumn(_POS, F.col(pos_col))
-        .withColumn(_BLOCK, F.floor(F.col(pos_col) / F.lit(float(block_rows))).cast("long"))
+        .withColumn(_BLOCK, F.coalesce(block, F.lit(0).cast("long")))
     )
 
 
@@ -62,7 +68,7 @@ def block_offsets(
         _with_block(feed.select(file_col, pos_col, "party_seq"), file_col, pos_col, block_rows)
         .groupBy(_FILE, _BLOCK)
         .agg(F.sum(_is_start()).alias("_starts"))
-        .withColumn("_super", F.floor(F.col(_BLOCK) / F.lit(float(SUPERBLOCK_BLOCKS))).cast("long"))
+        .withColumn("_super", F.shiftright(_BLOCK, SUPERBLOCK_BITS))
     )
     earlier_in_super = (
         Window.partitionBy(_FILE, "_super").orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)

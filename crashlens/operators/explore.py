@@ -250,14 +250,15 @@ def selection_cross(
     """For the selection's top k causes, the m vehicle labels most involved.
 
     The denominator is the selected parties with that cause, unlabelled ones
-    included.  The k causes are broadcast (k rows) into the party scan.
+    included.  The k causes are broadcast (k rows) into the party scan, before parties
+    are matched with the selection.
     """
     causes = top_causes(selection, k).select(
         F.col("cause_code").alias("cause_code_individual"),
         F.col("label").alias("cause_label"),
         F.col("n").alias("_cause_n"),
     )
-    selected = parties_in_selection(parties, selection).join(F.broadcast(causes), "cause_code_individual")
+    selected = parties_in_selection(parties.join(F.broadcast(causes), "cause_code_individual"), selection)
     counts = _vehicle_counts(selected, vehicle_codes, ["cause_code_individual", "cause_label", "_cause_n"])
     counts = counts.withColumn("_cause_total", F.sum("n").over(Window.partitionBy("cause_code_individual")))
     rank = Window.partitionBy("cause_code_individual").orderBy(F.desc("n"), "vehicle_label")

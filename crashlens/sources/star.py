@@ -19,9 +19,9 @@ def write_star_tables(spark: SparkSession, tables: dict[str, DataFrame], target:
     """Store the four tables as a new published version; returns its folder.
 
     ``accidents`` is partitioned by year and month, so month filters prune files.
-    Rows are not shuffled by month (a busy month would land in one task); each
-    task sorts its own rows by (year, month, accident_id) and writes at most one
-    file per month it holds, with tight row-group statistics on the id.
+    Tasks take ranges of (year, month, accident_id) of like size, so the number of
+    files follows the data, a busy month is split over several tasks, and row groups
+    have tight statistics on the id.
     """
     missing = [t for t in STAR_TABLES if t not in tables]
     if missing:
@@ -30,7 +30,8 @@ def write_star_tables(spark: SparkSession, tables: dict[str, DataFrame], target:
     folder = store.join(target, version)
     acc = tables["accidents"].select(*schemas.ACCIDENT_COLUMNS)
     (
-        acc.sortWithinPartitions("year", "month", "accident_id")
+        acc.repartitionByRange("year", "month", "accident_id")
+        .sortWithinPartitions("year", "month", "accident_id")
         .write.mode("errorifexists")
         .partitionBy("year", "month")
         .parquet(store.join(folder, "accidents"))

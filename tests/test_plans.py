@@ -53,6 +53,13 @@ def test_numbering_never_gathers_fact_rows(spark, data_root):
     assert all(w <= 2 for w in _single_partition_inputs(plan))
 
 
+def test_numbering_reads_the_feed_twice(spark, data_root):
+    parties = load.build_parties(spark, os.path.join(data_root, "sf0.01"))
+    parties.tail(1)
+    final = parties._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2  # once for all offsets, once for the rows
+
+
 def test_report_scan_is_pruned_and_filtered(spark, data_root):
     plan = _plan(reports.district_stats(spark, os.path.join(data_root, "sf0.01")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)

@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -60,7 +61,7 @@ def tokenized_pieces(
                     own, share = ids[4 * start : 4 * (start + length)], capacity // length
                     rows.append(
                         (doc_id, start, length, zlib.crc32(own), len(ids) // 4, worker, share, made[share])
-                        + ((memoryview(own).cast("I").tolist(),) if keep_ids else ())
+                        + ((np.frombuffer(own, dtype=np.int32),) if keep_ids else ())
                     )
                     made[share] += 1
                     start += length

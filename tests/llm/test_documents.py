@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crashlens.llm import jaccard, mixing, packing, pii, quality_rules, repeats
 from crashlens.llm.tokens import WordEncoder
 
@@ -201,6 +202,14 @@ def test_packing_covers_every_token(corpus):
     assert len(sequences) * 256 * 0.9 <= sum(r["length"] for r in rows)
 
 
+def test_pipeline_returns_the_tokens_themselves(spark, corpus):
+    plain = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).tokenizer
+    packed = defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, corpus, "").orderBy("doc_id", "start").collect():
+        packed[r["doc_id"]] += r["ids"]
+    assert packed == {i: [*plain.encode(t, add_special_tokens=False).ids, 1] for i, t in texts_of(corpus).items()}
+
+
 def test_empty_tables(corpus):
     none = corpus.where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

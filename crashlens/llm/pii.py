@@ -5,8 +5,10 @@ near them can disclose the same entity: a name that stands beside one phone numb
 over the corpus reveals the number even when it is masked.  How much a term discloses is
 its pointwise mutual information with the entity, as a share of the entity's own
 information.  The observations are the distinct surroundings of all entities in the
-corpus, so a passage copied a thousand times counts once.  Terms beyond one threshold are
-generalised to a placeholder, beyond a higher one removed.
+corpus, so a passage copied a thousand times counts once, and for each different document
+the words away from its entities, so a word common in the corpus discloses nothing.  Terms
+beyond one threshold are generalised to a placeholder, beyond a higher one removed, both
+wherever they stand.
 
 All of it is DataFrame work on the JVM.
 """
@@ -30,7 +32,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-_TERM = r"(?<=\s)\p{L}{4,}(?=[\s.,;:!?])"
+_START, _WORD, _END = r"(?<=\s)", r"\p{L}{4,}", r"(?=[\s.,;:!?])"
 _SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
 
@@ -63,8 +65,9 @@ def _valid(kind: str):
     return lambda span: _VALID[kind](span["value"])
 
 
-def matches(text: Column, pattern: str, kind: str = "", rank: int = 0) -> Column:
+def matches(text: Column, pattern: str | Column, kind: str = "", rank: int = 0) -> Column:
     """Leftmost, non-overlapping matches as spans, in code points from 0, end exclusive."""
+    pattern = F.lit(pattern)
 
     def place(found: Column) -> Column:
         def spans(gaps: Column) -> Column:
@@ -79,7 +82,7 @@ def matches(text: Column, pattern: str, kind: str = "", rank: int = 0) -> Column
 
         return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), spans)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
+    return let(F.regexp_extract_all(text, pattern, F.lit(0)), place)
 
 
 def base_spans(text: Column) -> Column:
@@ -91,88 +94,97 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
-def disclosing_terms(
-    documents: DataFrame,
-    reach: int = 60,
-    least_contexts: int = 5,
-    generalise: float = 0.5,
-    remove: float = 0.8,
-) -> DataFrame:
-    """(doc_id, terms): spans of the terms that disclose an entity beside them.
+def _terms(text: Column) -> Column:
+    """The different terms of a text, as written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_START + _WORD + _END), F.lit(0)))
 
-    Terms are words within ``reach`` characters of an entity.  A term counts as evidence if
-    it stands beside the entity in ``least_contexts`` different surroundings or more.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
+
+def _surroundings(text: Column, reach: int) -> Column:
+    """Each entity of a text with a hash of what stands around it and the terms in there."""
 
     def around(s: Column) -> Column:
         begin = F.greatest(s["start"] - reach, F.lit(0))
         before = F.substring(text, begin + 1, s["start"] - begin)
         after = F.substring(text, s["end"] + 1, F.lit(reach))
+        terms = F.transform(F.concat(_terms(before), _terms(after)), F.lower)
         return F.struct(
-            F.lower(s["value"]).alias("entity"), begin.alias("begin"), before.alias("before"), s["end"].alias("end"), after.alias("after")
+            F.lower(s["value"]).alias("entity"), F.xxhash64(before, after).alias("context"), F.array_distinct(terms).alias("terms")
         )
 
-    places = (
-        documents.select("doc_id", "text", base_spans(F.col("text")).alias("base"))
-        .where(F.size("base") > 0)
-        .select("doc_id", F.explode(F.transform("base", around)).alias("p"))
-        .select("doc_id", "p.*")
-    )
+    return F.transform(base_spans(text), around)
 
-    def moved(spans: Column, by: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.lower(s["value"]).alias("term")))
 
-    terms = F.concat(
-        moved(matches(F.col("before"), _TERM), F.col("begin")), moved(matches(F.col("after"), _TERM), F.col("end"))
-    )
-    places = stored(
-        places.select("doc_id", "entity", F.xxhash64("before", "after").alias("context"), terms.alias("terms")), "places"
-    )
+def disclosing_terms(
+    documents: DataFrame,
+    reach: int = 60,
+    least_contexts: int = 5,
+    generalise: float = 0.5,
+    remove: float = 0.8,
+) -> DataFrame:
+    """(term, how): the terms that disclose an entity, in lower case, ``removed`` or else ``term``.
 
-    contexts = places.groupBy("entity", "context").agg(F.first("terms").alias("terms"))
-    total = max(contexts.count(), 1)
+    Candidates are words within ``reach`` characters of an entity, in ``least_contexts``
+    different surroundings of it or more.  They are counted over the words of all documents.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    found = documents.select(F.explode_outer(_surroundings(text, reach)).alias("p")).select("p.*").where("entity is not null")
+    contexts = stored(found.groupBy("entity", "context").agg(F.first("terms").alias("terms")), "contexts")
     entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    seen = contexts.select("entity", F.explode(F.array_distinct(F.transform("terms", lambda t: t["term"]))).alias("term"))
-    pairs = seen.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    alone = pairs.groupBy("term").agg(F.sum("n_both").alias("n_term"))
-    information = F.log(F.lit(float(total)) / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * float(total) / (F.col("n_entity") * F.col("n_term")))
-    telling = (
-        pairs.where(F.col("n_both") >= least_contexts)
-        .join(entities, "entity")
-        .join(alone, "term")
+    pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+    beside = pairs.groupBy("term").agg(F.sum("n_both").alias("n_beside"))
+    likely = pairs.where(F.col("n_both") >= least_contexts).join(entities, "entity").join(beside, "term")
+    # Written, its size is known, and the planner needn't shuffle all words for a few terms.
+    likely = stored(likely, "likely-terms")
+
+    copy = F.xxhash64(text).alias("copy")
+    near = F.flatten(F.transform(_surroundings(text, reach), lambda p: p["terms"]))
+    words = documents.select(copy, F.explode_outer(F.array_except(F.transform(_terms(text), F.lower), near)).alias("term"))
+    away = words.join(likely.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("n_away"))
+    total = float(max(contexts.count() + documents.select(copy).distinct().count(), 1))
+
+    information = F.log(F.lit(total) / F.col("n_entity"))
+    n_term = F.col("n_beside") + F.coalesce("n_away", F.lit(0))
+    shared = F.log(F.col("n_both") * total / (F.col("n_entity") * n_term))
+    return (
+        likely.join(away, "term", "left")
         .withColumn("disclosure", F.when(information > math.log(1.001), shared / information))
         .where(F.col("disclosure") >= generalise)
-        .select("entity", "term", F.when(F.col("disclosure") >= remove, "removed").otherwise("term").alias("how"))
-    )
-    return (
-        places.select("doc_id", "entity", F.explode("terms").alias("t"))
-        .select("doc_id", "entity", "t.*")
-        .join(telling, ["entity", "term"])
-        .groupBy("doc_id", "start", "end")
-        .agg(F.min("how").alias("how"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", F.lit(len(PATTERNS)), F.lit("term"), "end", "how").cast(_SPAN)).alias("terms"))
+        .groupBy("term")
+        .agg(F.when(F.max("disclosure") >= remove, "removed").otherwise("term").alias("how"))
     )
 
 
+def _term_spans(text: Column, named: Column) -> Column:
+    """Where the terms of ``named`` (word, how) stand in the text."""
+    # In falling order a word comes before its own beginning.
+    words = F.array_join(F.sort_array(F.transform(named, lambda n: n["word"]), asc=False), "|")
+    found = matches(text, F.concat(F.lit(_START + "(?:"), words, F.lit(")" + _END)), "term", len(PATTERNS))
+    return let(F.map_from_entries(named), lambda how: F.transform(found, lambda s: s.withField("value", how[s["value"]])))
+
+
 def with_spans(documents: DataFrame, text: str = "text", spans: str = "pii_spans", **thresholds) -> DataFrame:
     """All rows of ``documents`` plus ``spans``: what identifies a person, in order of place.
 
     Each span has start, kind, end and value; for a disclosing term the value tells whether
-    it is to be generalised (``term``) or ``removed``.  Null and empty texts have none.  Rows
-    without an id get the base spans only; rows that share an id should share their text.
+    it is to be generalised (``term``) or ``removed``.  A term that discloses an entity is
+    found wherever it stands, in every document.  Null and empty texts have no spans.
     """
-    source = documents.select("doc_id", F.col(text).cast("string").alias("text"))
-    # Written, its size is known, and the planner needn't shuffle texts for a few terms.
-    terms = stored(disclosing_terms(source.where("doc_id is not null"), **thresholds), "terms")
-    named = terms.select(F.col("doc_id").alias("_id"), F.col("terms").alias("_terms"))
+    content = F.col(text).cast("string")
+    source = documents.select(content.alias("text"))
+    telling = stored(disclosing_terms(source, **thresholds), "terms")
+    # Texts are told apart by their digest: ids can be missing or repeated.
+    words = source.select(F.md5("text").alias("_key"), F.explode_outer(_terms(F.col("text"))).alias("word"))
+    named = words.join(telling, F.lower("word") == F.col("term")).groupBy("_key").agg(F.collect_set(F.struct("word", "how")).alias("_named"))
+
+    def joined(base: Column) -> Column:
+        apart = lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
+        return F.array_sort(F.concat(base, F.filter(_term_spans(content, F.col("_named")), apart)))
+
     return (
-        documents.withColumn(spans, base_spans(F.col(text).cast("string")))
-        .join(named, F.col("doc_id") == F.col("_id"), "left")
-        .withColumn(spans, F.when(F.col("_terms").isNull(), F.col(spans)).otherwise(F.array_sort(F.concat(spans, "_terms"))))
-        .drop("_id", "_terms")
+        documents.withColumn("_key", F.md5(content))
+        .join(stored(named, "named"), "_key", "left")
+        .withColumn(spans, F.when(F.col("_named").isNull(), base_spans(content)).otherwise(let(base_spans(content), joined)))
+        .drop("_key", "_named")
     )
 
 

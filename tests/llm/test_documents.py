@@ -179,6 +179,20 @@ def test_terms_beside_one_number_are_masked_too(spark):
     assert texts[100] == "river stone with others at [PHONE] today river stone"
 
 
+def test_terms_are_counted_and_masked_everywhere(spark):
+    """Names and numbers are made up."""
+    fill = ["river stone", "green field", "quiet morning", "early train", "paper boat", "winter light", "old bridge"]
+    rows = [(i, f"{f} when Zebedias called +1 (555) 010-0199 today {f}{' far' * 30} Zebedias left") for i, f in enumerate(fill)]
+    rows += [(None, "nobody but Zebedias knew"), (50, None)]
+    rows += [(100 + i, f"they called again when {i} came today or left") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = pii.with_spans(docs).select("doc_id", pii.masked(F.col("text"), F.col("pii_spans")).alias("text"))
+    texts = texts_of(found)
+    assert texts[0] == f"river stone when  called [PHONE] today river stone{' far' * 30}  left"
+    assert texts[None] == "nobody but  knew"
+    assert texts[100] == rows[9][1]
+
+
 def test_packing_covers_every_token(corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain, texts = WordEncoder(path).tokenizer, texts_of(corpus)

@@ -32,7 +32,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-_START, _WORD, _END = r"(?<=\s)", r"\p{L}{4,}", r"(?=[\s.,;:!?])"
+_LETTER = r"[\p{L}\p{M}]"
+_START, _WORD, _END = rf"(?<!{_LETTER})", rf"{_LETTER}++(?:['’-]{_LETTER}++)*+", rf"(?!{_LETTER})"
 _SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
 
@@ -95,17 +96,25 @@ def base_spans(text: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    """The different terms of a text, as written."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(_START + _WORD + _END), F.lit(0)))
+    """The different terms of a text, as written: its words, and the parts of those with hyphens or apostrophes."""
+
+    def with_parts(words: Column) -> Column:
+        joined = F.filter(words, lambda w: w.rlike("['’-]"))
+        return F.array_distinct(F.concat(words, F.flatten(F.transform(joined, lambda w: F.split(w, "['’-]")))))
+
+    return let(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))), with_parts)
 
 
 def _surroundings(text: Column, reach: int) -> Column:
     """Each entity of a text with a hash of what stands around it and the terms in there."""
 
     def around(s: Column) -> Column:
-        begin = F.greatest(s["start"] - reach, F.lit(0))
+        # One character more on either side tells whether the outermost word is whole.
+        begin = F.greatest(s["start"] - reach - 1, F.lit(0))
         before = F.substring(text, begin + 1, s["start"] - begin)
-        after = F.substring(text, s["end"] + 1, F.lit(reach))
+        before = F.when(begin > 0, F.regexp_replace(before, rf"\A{_LETTER}++", "")).otherwise(before)
+        after = F.substring(text, s["end"] + 1, F.lit(reach + 1))
+        after = F.when(F.length(after) > reach, F.regexp_replace(after, rf"(?<!{_LETTER}){_LETTER}++\z", "")).otherwise(after)
         terms = F.transform(F.concat(_terms(before), _terms(after)), F.lower)
         return F.struct(
             F.lower(s["value"]).alias("entity"), F.xxhash64(before, after).alias("context"), F.array_distinct(terms).alias("terms")

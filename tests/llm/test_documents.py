@@ -184,7 +184,7 @@ def test_terms_are_counted_and_masked_everywhere(spark):
     fill = ["river stone", "green field", "quiet morning", "early train", "paper boat", "winter light", "old bridge"]
     rows = [(i, f"{f} when Zebedias called +1 (555) 010-0199 today {f}{' far' * 30} Zebedias left") for i, f in enumerate(fill)]
     rows += [(None, "nobody but Zebedias knew"), (50, None)]
-    rows += [(100 + i, f"they called again when {i} came today or left") for i in range(200)]
+    rows += [(100 + i, f"they called again when {i} came today or left far behind") for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = pii.with_spans(docs).select("doc_id", pii.masked(F.col("text"), F.col("pii_spans")).alias("text"))
     texts = texts_of(found)
@@ -193,6 +193,17 @@ def test_terms_are_counted_and_masked_everywhere(spark):
     assert texts[100] == rows[9][1]
 
 
+def test_names_of_any_form_are_terms(spark):
+    """Names and numbers are made up."""
+    forms = ["{} {}", "“{}” {}", "({}) {}", "{}: {}", "{}, {}", "'{}' {}"]
+    rows = [(f.format(name, f"+1 (555) 010-{n}"),) for n, name in ((1000, "Kim"), (2000, "Anne-Marie"), (3000, "O’Neé")) for f in forms]
+    rows += [("Kim's friend met Anne-Marie",), ("Kimono and Akim",), ("by O’Neé",)] + [(f"others {i}",) for i in range(100)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string")
+    texts = texts_of(pii.with_spans(docs).select("doc_id", pii.masked(F.col("text"), F.col("pii_spans")).alias("text")))
+    assert [texts[i] for i in range(18)] == [f.format("", "[PHONE]") for f in forms] * 3
+    assert [texts[i] for i in range(18, 22)] == ["'s friend met ", "Kimono and Akim", "by ", "others 0"]
+
+
 def test_packing_covers_every_token(corpus):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain, texts = WordEncoder(path).tokenizer, texts_of(corpus)

@@ -20,11 +20,12 @@ document with a smaller id, or earlier in the same one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cmp_to_key
+from functools import cmp_to_key, reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import stored
@@ -86,17 +87,18 @@ def _segments(length: int):
             for part in range(0, len(batch), 500):
                 rows = batch.iloc[part : part + 500]
                 found = [cut((t or "").encode("utf-8", "replace")) for t in rows["text"]]
-                ids = np.repeat(rows["doc_id"].to_numpy(dtype=np.int64), [len(f[0]) for f in found])
+                row = np.repeat(np.arange(len(rows)), [len(f[0]) for f in found])
+                ids, version = (rows[c].to_numpy(dtype=np.int64)[row] for c in ("doc_id", "version"))
                 anchor, content, start, size, at = (np.concatenate([f[i] for f in found]) for i in range(5))
                 where = start << 24 | size << 12 | at
                 # Segments that a text repeats itself need no comparison: they are spread, not sent to their anchor.
-                order = np.lexsort((start, content, ids))
-                same = (np.diff(ids[order]) == 0) & (np.diff(content[order]) == 0)
+                order = np.lexsort((start, content, row))
+                same = (np.diff(row[order]) == 0) & (np.diff(content[order]) == 0)
                 own = np.zeros(len(ids), dtype=bool)
                 own[order[1:][same]] = True
                 spread = _mixed(ids.astype(np.uint64) ^ _mixed(start.astype(np.uint64))).view(np.int64)
                 anchor = np.where(own, spread, anchor)
-                yield pd.DataFrame({"anchor": anchor, "content": content, "doc_id": ids, "place": where, "own": own})
+                yield pd.DataFrame({"anchor": anchor, "content": content, "doc_id": ids, "version": version, "place": where, "own": own})
 
     return run
 
@@ -136,7 +138,8 @@ def suffix_order(strings: list[bytes], powers: np.ndarray) -> tuple[list[int], l
 def _originals(length: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         """Windows of each segment that another segment of its anchor had earlier, as spans."""
-        frame = frame.sort_values(["anchor", "doc_id", "start"], ignore_index=True)
+        place = ["anchor", "doc_id", "version", "start"]
+        frame = frame.drop_duplicates(place).sort_values(place, ignore_index=True)  # a row can come twice
         powers, at = _powers(_BASE, 2 * length), frame["at"].to_numpy()
         data = frame["data"].to_list()
         after, before = [d[a:] for d, a in zip(data, at)], [d[:a][::-1] for d, a in zip(data, at)]
@@ -161,7 +164,7 @@ def _originals(length: int):
             rows.append(again)
             places.append(at[again] - left)
         if not rows:
-            return pd.DataFrame({"doc_id": [], "start": [], "end": []}, dtype="int64")
+            return pd.DataFrame({"doc_id": [], "version": [], "start": [], "end": []}, dtype="int64")
         row, place = np.concatenate(rows), np.concatenate(places)
         order = np.lexsort((place, row))
         row, place = row[order], place[order]
@@ -171,6 +174,7 @@ def _originals(length: int):
         return pd.DataFrame(
             {
                 "doc_id": frame["doc_id"].to_numpy()[row[new]],
+                "version": frame["version"].to_numpy()[row[new]],
                 "start": start[row[new]] + place[new],
                 "end": start[row[last]] + place[last] + length,
             }
@@ -184,38 +188,50 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part in range(0, len(batch), 500):
             out = []
-            for doc_id, text, wanted in batch.iloc[part : part + 500][["doc_id", "text", "wanted"]].itertuples(index=False):
+            rows = batch.iloc[part : part + 500][["doc_id", "version", "text", "wanted"]]
+            for doc_id, version, text, wanted in rows.itertuples(index=False):
                 data = text.encode("utf-8", "replace")
                 for w in wanted:
                     start, size = w["place"] >> 24, w["place"] >> 12 & 4095
-                    out.append((w["anchor"], doc_id, start, w["place"] & 4095, data[start : start + size]))
-            yield pd.DataFrame(out, columns=["anchor", "doc_id", "start", "at", "data"])
+                    out.append((w["anchor"], doc_id, version, start, w["place"] & 4095, data[start : start + size]))
+            yield pd.DataFrame(out, columns=["anchor", "doc_id", "version", "start", "at", "data"])
+
+
+def _versions(documents: DataFrame) -> DataFrame:
+    """(doc_id, version, text): rows that share an id are one document only if their texts are equal."""
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("version"), F.col("text").cast("string"))
 
 
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
-    """(doc_id, spans): the byte spans of each document that repeat earlier text; they may overlap."""
-    source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
-    segments = source.mapInPandas(_segments(length), "anchor long, content long, doc_id long, place long, own boolean")
+    """(doc_id, version, spans): the byte spans of each document that repeat earlier text; they may overlap."""
+    source = _versions(documents).where("doc_id is not null and text is not null")
+    segments = source.mapInPandas(_segments(length), "anchor long, content long, doc_id long, version long, place long, own boolean")
     anchor = Window.partitionBy("anchor")
-    earlier = Window.partitionBy("anchor").orderBy("content", "doc_id", "place")
-    equal = F.coalesce(F.lag("content").over(earlier) == F.col("content"), F.lit(False))
-    marked = segments.withColumn("again", F.col("own") | equal)
+    earlier = Window.partitionBy("anchor").orderBy("content", "doc_id", "version", "place")
+
+    def as_before(*columns: str) -> Column:
+        before = [F.lag(c).over(earlier) == F.col(c) for c in columns]
+        return F.coalesce(reduce(and_, before), F.lit(False))
+
+    marked = segments.withColumn("again", F.col("own") | as_before("content"))
+    marked = marked.withColumn("same_row", as_before("content", "doc_id", "version", "place"))
     marked = marked.withColumn("several", F.min("content").over(anchor) != F.max("content").over(anchor))
-    marked = stored(marked.where("again or several").drop("content", "several", "own"), "segments")
+    marked = marked.where("not same_row and (again or several)").drop("content", "several", "own", "same_row")
+    marked = stored(marked, "segments")
 
     start, size = F.shiftright("place", 24), F.shiftright("place", 12).bitwiseAND(F.lit(4095))
-    whole = marked.where("again").select("doc_id", start.alias("start"), (start + size).alias("end"))
+    whole = marked.where("again").select("doc_id", "version", start.alias("start"), (start + size).alias("end"))
 
     asked = marked.where("not again")
     tasks = int(asked.count() // _TOGETHER) + 1
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
+    asked = asked.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
     partial = (
-        source.join(asked, "doc_id")
-        .mapInPandas(_cut_out, "anchor long, doc_id long, start long, at long, data binary")
+        source.join(asked, ["doc_id", "version"])
+        .mapInPandas(_cut_out, "anchor long, doc_id long, version long, start long, at long, data binary")
         .groupBy(F.pmod("anchor", F.lit(tasks)))
-        .applyInPandas(_originals(length), "doc_id long, start long, end long")
+        .applyInPandas(_originals(length), "doc_id long, version long, start long, end long")
     )
-    return whole.unionByName(partial).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return whole.unionByName(partial).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,9 +256,9 @@ def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``documents`` (doc_id, text).
 
     ``kept`` is what is left of the UTF-8 text, as bytes, because a repeat can end inside a
-    character.  Null texts are empty.  Ids should be unique; rows without one keep all text.
+    character.  Null texts are empty.  Rows with the same id and text are one document and
+    end alike; rows without an id keep all text.
     """
-    source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return source.join(repeated_spans(documents, length), "doc_id", "left").mapInPandas(
+    return _versions(documents).join(repeated_spans(documents, length), ["doc_id", "version"], "left").mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -95,6 +95,14 @@ def test_repeats_are_exact_to_the_byte(corpus):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found} == wanted
 
 
+def test_repeated_rows_keep_their_text(spark):
+    one, two, both = (" ".join(f"{w}{i}" for i in range(40)) for w in ("left", "right", "shared"))
+    rows = [(5, one), (5, one), (5, two + both), (7, both + one), (7, both + one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    kept = sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in repeats.without_repeats(docs).collect())
+    assert kept == sorted([(5, one), (5, one), (5, two + both), (7, ""), (7, "")])
+
+
 def test_quality_measures(corpus):
     texts = texts_of(corpus)
     for r in quality_rules.judge_quality(corpus).collect():

@@ -15,12 +15,16 @@ document with a smaller id, or earlier in the same one.
    their common extension over prefix hashes, which the bytes then confirm.  With the common
    extensions of neighbours in both orders, the windows that agree are runs of the two
    orders, and the earliest of each run is the original.
+4. *Crowded anchors.*  A passage that stands in many documents, each time with other text
+   around it, has too many different segments for one task.  These are taken apart into
+   their windows, and the earliest of each is found by a combinable minimum.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cmp_to_key, reduce
+from hashlib import blake2b
 from operator import and_
 
 import numpy as np
@@ -36,6 +40,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACE = 28  # bits of a place in a text
 #: Segments compared in one call, about.
 _TOGETHER = 40_000
+#: Different segments of one anchor that are still compared with each other.
+_CROWD = 2_000
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -197,13 +203,41 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(out, columns=["anchor", "doc_id", "version", "start", "at", "data"])
 
 
+def _windows(length: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each window of the segments, by a digest long enough to stand for its bytes."""
+        for batch in batches:
+            for part in range(0, len(batch), 1000):
+                rows = batch.iloc[part : part + 1000][["doc_id", "version", "start", "data"]]
+                out = [
+                    (blake2b(data[i : i + length], digest_size=16).digest(), doc_id, version, start + i)
+                    for doc_id, version, start, data in rows.itertuples(index=False)
+                    for i in range(len(data) - length + 1)
+                ]
+                yield pd.DataFrame(out, columns=["digest", "doc_id", "version", "start"])
+
+    return run
+
+
+def _later_windows(segments: DataFrame, length: int) -> DataFrame:
+    """Windows of the segments that one of them had earlier, as spans; no task needs all segments of an anchor."""
+    windows = stored(segments.mapInPandas(_windows(length), "digest binary, doc_id long, version long, start long"), "windows")
+    place = F.struct("doc_id", "version", "start")
+    first = windows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    later = windows.join(first.drop("last"), "digest").where(place > F.col("first"))
+    return later.select("doc_id", "version", "start", (F.col("start") + length).alias("end"))
+
+
 def _versions(documents: DataFrame) -> DataFrame:
     """(doc_id, version, text): rows that share an id are one document only if their texts are equal."""
     return documents.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("version"), F.col("text").cast("string"))
 
 
-def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
-    """(doc_id, version, spans): the byte spans of each document that repeat earlier text; they may overlap."""
+def repeated_spans(documents: DataFrame, length: int = 100, crowd: int = _CROWD) -> DataFrame:
+    """(doc_id, version, spans): the byte spans of each document that repeat earlier text; they may overlap.
+
+    Anchors with more than ``crowd`` different segments are settled window by window.
+    """
     source = _versions(documents).where("doc_id is not null and text is not null")
     segments = source.mapInPandas(_segments(length), "anchor long, content long, doc_id long, version long, place long, own boolean")
     anchor = Window.partitionBy("anchor")
@@ -215,22 +249,29 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
 
     marked = segments.withColumn("again", F.col("own") | as_before("content"))
     marked = marked.withColumn("same_row", as_before("content", "doc_id", "version", "place"))
-    marked = marked.withColumn("several", F.min("content").over(anchor) != F.max("content").over(anchor))
-    marked = marked.where("not same_row and (again or several)").drop("content", "several", "own", "same_row")
+    marked = marked.withColumn("kinds", F.count_if(~F.col("again") & ~F.col("same_row")).over(anchor))
+    marked = marked.where("not same_row and (again or kinds > 1)").withColumn("crowded", F.col("kinds") > crowd)
+    marked = marked.drop("content", "kinds", "own", "same_row")
     marked = stored(marked, "segments")
 
     start, size = F.shiftright("place", 24), F.shiftright("place", 12).bitwiseAND(F.lit(4095))
     whole = marked.where("again").select("doc_id", "version", start.alias("start"), (start + size).alias("end"))
 
     asked = marked.where("not again")
-    tasks = int(asked.count() // _TOGETHER) + 1
-    asked = asked.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
+    count = {r["crowded"]: r["count"] for r in asked.groupBy("crowded").count().collect()}
+
+    def cut_out(asked: DataFrame) -> DataFrame:
+        asked = asked.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
+        schema = "anchor long, doc_id long, version long, start long, at long, data binary"
+        return source.join(asked, ["doc_id", "version"]).mapInPandas(_cut_out, schema)
+
     partial = (
-        source.join(asked, ["doc_id", "version"])
-        .mapInPandas(_cut_out, "anchor long, doc_id long, version long, start long, at long, data binary")
-        .groupBy(F.pmod("anchor", F.lit(tasks)))
+        cut_out(asked.where("not crowded"))
+        .groupBy(F.pmod("anchor", F.lit(count.get(False, 0) // _TOGETHER + 1)))
         .applyInPandas(_originals(length), "doc_id long, version long, start long, end long")
     )
+    if True in count:
+        partial = partial.unionByName(_later_windows(cut_out(asked.where("crowded")), length))
     return whole.unionByName(partial).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
@@ -252,13 +293,13 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
 
-def without_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = 100, crowd: int = _CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``documents`` (doc_id, text).
 
     ``kept`` is what is left of the UTF-8 text, as bytes, because a repeat can end inside a
     character.  Null texts are empty.  Rows with the same id and text are one document and
     end alike; rows without an id keep all text.
     """
-    return _versions(documents).join(repeated_spans(documents, length), ["doc_id", "version"], "left").mapInPandas(
+    return _versions(documents).join(repeated_spans(documents, length, crowd), ["doc_id", "version"], "left").mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

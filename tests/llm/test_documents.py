@@ -80,7 +80,8 @@ def test_similar_sets_share_a_slice():
                 assert len(shared)
 
 
-def test_repeats_are_exact_to_the_byte(corpus):
+@pytest.mark.parametrize("crowd", [2000, 3, 0])
+def test_repeats_are_exact_to_the_byte(corpus, crowd):
     seen, wanted = set(), {}
     for i, text in sorted(texts_of(corpus).items()):
         data = text.encode()
@@ -91,7 +92,7 @@ def test_repeats_are_exact_to_the_byte(corpus):
             seen.add(data[p : p + 100])
         runs = len(re.findall(b"\x01+", bytes(gone)))
         wanted[i] = (len(data), sum(gone), runs, bytes(b for b, g in zip(data, gone) if not g))
-    found = repeats.without_repeats(corpus).collect()
+    found = repeats.without_repeats(corpus, crowd=crowd).collect()
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found} == wanted
 
 

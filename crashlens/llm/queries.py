@@ -1,7 +1,8 @@
 """The corpus operators applied to a corpus folder, with production parameters.
 
 A corpus folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic) and ``conversations`` (conv_id, turn, role, text) as Parquet.
+(doc_id, quality, toxic), ``conversations`` (conv_id, turn, role, text) and
+``embeddings`` (vec_id, embedding) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,8 +12,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import chat, jaccard, mixing, neighbours, order_minhash, packing, pii, quality_rules, repeats, toxicity
+from crashlens.llm import (
+    chat,
+    jaccard,
+    kdtree,
+    mixing,
+    neighbours,
+    order_minhash,
+    packing,
+    pii,
+    quality_rules,
+    repeats,
+    toxicity,
+    turn_repair,
+    whitening,
+)
 from crashlens.llm.common import stored, training_row
+from crashlens.llm.vectors import scaled
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +39,12 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def whole_vectors(spark: SparkSession, folder: str, scale: int) -> DataFrame:
+    """(vec_id, vector): embeddings times ``scale``, rounded down; without those that lack a number."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vectors.select("vec_id", scaled(F.col("embedding"), scale).alias("vector")).where("vector is not null")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality by a vote of its nearest labelled neighbours."""
     docs = documents(spark, folder).select("doc_id", "text")
@@ -142,3 +164,21 @@ def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred earlier."""
     left = repeats.without_repeats(documents(spark, folder))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors most like every twentieth one, by inner product in 64ths."""
+    points = whole_vectors(spark, folder, 64)
+    asked = points.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    return kdtree.top_k(points, asked, k=20)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest components of every embedding, in units of their spread."""
+    return whitening.whiten(whole_vectors(spark, folder, 256))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of conversations (conv_id, turn, role, text); repaired texts as digests."""
+    repairs = turn_repair.repair_conversations(conversations)
+    return repairs.withColumn("repaired_sha256", F.sha2("repaired", 256)).drop("repaired")

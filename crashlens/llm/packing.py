@@ -28,6 +28,10 @@ from crashlens.llm.common import stored
 from crashlens.llm.tokens import WordEncoder
 
 
+#: Tokens that a worker hands over at once, give or take one document.
+FRAME_TOKENS = 1 << 18
+
+
 def cut(tokens: int, capacity: int) -> list[int]:
     """Lengths of the pieces of a document with so many tokens, in order."""
     pieces, rest = [capacity] * (tokens // capacity), tokens % capacity
@@ -52,8 +56,13 @@ def tokenized_pieces(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, ends = WordEncoder(tokenizer), end_id.to_bytes(4, "little")
         worker, made = TaskContext.get().partitionId(), Counter()
+        columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "worker", "share", "rank"]
+
+        def frame(rows: list[tuple]) -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=columns + ["ids"] * keep_ids).astype({"doc_id": "Int64"})
+
         for batch in batches:
-            rows = []
+            rows, tokens = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode([text or ""])[0] + ends
                 start = 0
@@ -65,9 +74,11 @@ def tokenized_pieces(
                     )
                     made[share] += 1
                     start += length
-            columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "worker", "share", "rank"]
-            frame = pd.DataFrame(rows, columns=columns + ["ids"] * keep_ids)
-            yield frame.astype({"doc_id": "Int64"})
+                tokens += start
+                if tokens >= FRAME_TOKENS:
+                    yield frame(rows)
+                    rows, tokens = [], 0
+            yield frame(rows)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, worker long, share long, rank long"
     source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -12,8 +12,10 @@ import unicodedata
 from array import array
 from collections.abc import Iterable, Sequence
 
-#: Words remembered per task; beyond it the memory starts anew.
-REMEMBERED = 500_000
+#: Bytes that a task's memory of words may take; beyond it the memory starts anew.
+REMEMBERED = 32 << 20
+#: What one entry takes beside its letters and ids.
+ENTRY = 200
 
 
 class WordEncoder:
@@ -25,15 +27,15 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
-        self.remembered = remembered
+        self.held, self.remembered = 0, remembered
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as the tokenizer gives them without special tokens added."""
-        if len(self.known) > self.remembered:
-            self.known = {"": b""}
         return [self._encode(t) for t in texts]
 
     def _encode(self, text: str) -> bytes:
+        if self.held > self.remembered:
+            self.known, self.held = {"": b""}, 0
         # A final sigma depends on its place, so such texts are lowered by the tokenizer alone.
         words = (text if "Σ" in text else text.lower()).replace("\n", " ").split(" ")
         found = list(map(self.known.get, words))
@@ -47,7 +49,8 @@ class WordEncoder:
         parts = {}
         for word in words:
             core = word.rstrip(string.punctuation)
-            parts[word] = (core, word[len(core) :]) if core.isalpha() else (word, "")
+            # A letter such as the dotted capital I turns into more than letters when lowered.
+            parts[word] = (core, word[len(core) :]) if core.isalpha() and core.lower().isalpha() else (word, "")
         other = []
         for part in {p for both in parts.values() for p in both if p not in self.known}:
             if part.isalpha() and part == part.lower() and (part.isascii() or unicodedata.is_normalized("NFC", part)):
@@ -58,6 +61,7 @@ class WordEncoder:
             self.known[part] = _packed(encoded.ids)
         for word, (core, end) in parts.items():
             self.known[word] = self.known[core] + self.known[end]
+            self.held += ENTRY + 2 * (len(word) + len(self.known[word]))
 
 
 def _packed(ids: Iterable[int]) -> bytes:

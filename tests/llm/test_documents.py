@@ -236,6 +236,24 @@ def test_packing_covers_every_token(corpus):
     assert len(sequences) * 256 * 0.9 <= sum(r["length"] for r in rows)
 
 
+def test_token_ids_of_odd_texts():
+    """Strings put together at random from letters that change when lowered, marks and punctuation."""
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), remembered=20_000)
+    rng = random.Random(11)
+    signs = ["İ", "Σ", "ς", "ß", "ẞ", "ǅ", "ŉ", "é", "e\u0301", "\u0307", "Å", "한", "中", "ﬁ", "Ⅷ", "a", "B", "z", "9", ".", ",", "!", "'", "-", " ", "\n", "\t", "\u00a0", "\u200b", "😀"]
+    texts = ["İ. Σ", "İ.", "ΑΣ. İ!", "Σ"] + ["".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(5000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_frames_of_a_worker_are_bounded_by_tokens(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat('word ', 50) as text")
+    whole = packing.tokenized_pieces(docs, path).collect()
+    monkeypatch.setattr(packing, "FRAME_TOKENS", 64)
+    assert sorted(packing.tokenized_pieces(docs, path).collect()) == sorted(whole) and len(whole) == 300
+
+
 def test_pipeline_returns_the_tokens_themselves(spark, corpus):
     plain = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).tokenizer
     packed = defaultdict(list)

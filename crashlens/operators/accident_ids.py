@@ -42,6 +42,11 @@ def _is_start(party_seq: str = "party_seq"):
     return F.when(F.col(party_seq) == 1, 1).otherwise(0)
 
 
+def _mark(flag: str):
+    """Position and flag of a start row in one number; the largest up to a row is its own accident's."""
+    return F.when(F.col("party_seq") == 1, F.col(_POS) * 2 + F.coalesce(F.col(flag), F.lit(False)).cast("int"))
+
+
 def _with_block(feed: DataFrame, file_col: str, pos_col: str, block_rows: int) -> DataFrame:
     """``feed`` with its file and block, neither of them null.
 
@@ -62,12 +67,17 @@ def block_offsets(
     pos_col: str = "row_no",
     block_rows: int = DEFAULT_BLOCK_ROWS,
     base: int = 0,
+    flag: str | None = None,
 ) -> DataFrame:
-    """Start rows before each block, in feed order: (_feed_file, _block, _offset)."""
+    """Start rows before each block, in feed order: (_feed_file, _block, _offset).
+
+    With ``flag`` also ``_flag_before``: the flag of the last start row before the block.
+    """
+    marks = [F.max(_mark(flag)).alias("_mark")] if flag else []
     blocks = (
-        _with_block(feed.select(file_col, pos_col, "party_seq"), file_col, pos_col, block_rows)
+        _with_block(feed.select(file_col, pos_col, "party_seq", *filter(None, [flag])), file_col, pos_col, block_rows)
         .groupBy(_FILE, _BLOCK)
-        .agg(F.sum(_is_start()).alias("_starts"))
+        .agg(F.sum(_is_start()).alias("_starts"), *marks)
         .withColumn("_super", F.shiftright(_BLOCK, SUPERBLOCK_BITS))
     )
     earlier_in_super = (
@@ -75,22 +85,31 @@ def block_offsets(
     )
     blocks = blocks.withColumn("_before_in_super", F.coalesce(F.sum("_starts").over(earlier_in_super), F.lit(0)))
 
-    supers = blocks.groupBy(_FILE, "_super").agg(F.sum("_starts").alias("_super_starts"))
+    marked = [F.max("_mark").alias("_mark")] if flag else []
+    supers = blocks.groupBy(_FILE, "_super").agg(F.sum("_starts").alias("_super_starts"), *marked)
     earlier_in_file = Window.partitionBy(_FILE).orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
     supers = supers.withColumn("_before_in_file", F.coalesce(F.sum("_super_starts").over(earlier_in_file), F.lit(0)))
 
     # One row per feed file: the only unpartitioned window, over file totals.
-    files = supers.groupBy(_FILE).agg(F.sum("_super_starts").alias("_file_starts"))
+    files = supers.groupBy(_FILE).agg(F.sum("_super_starts").alias("_file_starts"), *marked)
     earlier_files = Window.orderBy(_FILE).rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("_before_file", F.coalesce(F.sum("_file_starts").over(earlier_files), F.lit(0)))
 
+    outer, inner = [], []
+    if flag:
+        files = files.withColumn("_file_mark", F.last("_mark", ignorenulls=True).over(earlier_files)).drop("_mark")
+        supers = supers.withColumn("_mark", F.max("_mark").over(earlier_in_file))
+        blocks = blocks.withColumn("_mark", F.max("_mark").over(earlier_in_super))
+        outer = [F.coalesce("_mark", "_file_mark").alias("_super_mark")]
+        inner = [(F.coalesce("_mark", "_super_mark") % 2 == 1).alias("_flag_before")]
     super_offsets = supers.join(files, _FILE).select(
-        _FILE, "_super", (F.col("_before_file") + F.col("_before_in_file")).alias("_super_offset")
+        _FILE, "_super", (F.col("_before_file") + F.col("_before_in_file")).alias("_super_offset"), *outer
     )
     return blocks.join(super_offsets, [_FILE, "_super"]).select(
         _FILE,
         _BLOCK,
         (F.col("_super_offset") + F.col("_before_in_super") + F.lit(base)).cast("long").alias("_offset"),
+        *inner,
     )
 
 
@@ -100,17 +119,28 @@ def assign_accident_id(
     pos_col: str = "row_no",
     block_rows: int = DEFAULT_BLOCK_ROWS,
     base: int = 0,
+    flag: str | None = None,
 ) -> DataFrame:
     """Every feed row with ``accident_id`` added; no row dropped or repeated.
 
     ``base`` is the number of accidents already numbered before this feed (used
-    when files are ingested incrementally).
+    when files are ingested incrementally).  ``flag`` names a boolean column whose value
+    on an accident's start row is carried along to all its rows; without one it is false.
     """
-    offsets = block_offsets(feed, file_col, pos_col, block_rows, base)
+    offsets = block_offsets(feed, file_col, pos_col, block_rows, base, flag)
     in_block = Window.partitionBy(_FILE, _BLOCK).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
     numbered = _with_block(feed, file_col, pos_col, block_rows).withColumn(
         "_in_block", F.sum(_is_start()).over(in_block)
     )
+    if flag:
+        numbered = numbered.withColumn("_in_block_mark", F.max(_mark(flag)).over(in_block))
+        carried = F.coalesce(F.col("_in_block_mark") % 2 == 1, F.col("_flag_before"), F.lit(False))
+        return (
+            numbered.join(offsets, [_FILE, _BLOCK])
+            .withColumn("accident_id", (F.col("_offset") + F.col("_in_block")).cast("long"))
+            .withColumn(flag, carried)
+            .drop(_FILE, _BLOCK, _POS, "_offset", "_in_block", "_in_block_mark", "_flag_before")
+        )
     return (
         numbered.join(offsets, [_FILE, _BLOCK])
         .withColumn("accident_id", (F.col("_offset") + F.col("_in_block")).cast("long"))
@@ -141,3 +171,31 @@ def number_first_parties(
         .withColumn("accident_id", (F.col("_offset") + F.col("_in_block")).cast("long"))
         .drop(_FILE, _BLOCK, _POS, "_offset", "_in_block")
     )
+
+
+def number_page(
+    feed: DataFrame,
+    page: DataFrame,
+    file_col: str = "feed_file",
+    pos_col: str = "row_no",
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """The few start rows in ``page`` with their ``accident_id``, instead of their position.
+
+    Only the blocks that hold them are numbered.  ``page`` is broadcast, so it must be a page
+    of bounded length.
+    """
+    wanted = F.broadcast(_with_block(page, file_col, pos_col, block_rows))
+    in_block = Window.partitionBy(_FILE, _BLOCK).orderBy(_POS)
+    starts = (
+        _with_block(feed.filter(F.col("party_seq") == 1).select(file_col, pos_col), file_col, pos_col, block_rows)
+        .select(_FILE, _BLOCK, _POS)
+        .join(F.broadcast(_with_block(page, file_col, pos_col, block_rows).select(_FILE, _BLOCK)), [_FILE, _BLOCK], "left_semi")
+        .withColumn("_in_block", F.row_number().over(in_block))
+    )
+    return (
+        starts.join(wanted, [_FILE, _BLOCK, _POS])
+        .join(block_offsets(feed, file_col, pos_col, block_rows), [_FILE, _BLOCK])
+        .withColumn("accident_id", (F.col("_offset") + F.col("_in_block")).cast("long"))
+        .drop(_FILE, _BLOCK, _POS, "_offset", "_in_block", file_col, pos_col)
+    )

@@ -7,7 +7,7 @@ repeated deliveries of an accident stay two accidents, as in the export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import columns as C
@@ -99,11 +99,28 @@ def _party_projection():
     ]
 
 
+PARTY_FEED_COLUMNS = ["feed_file", "row_no", "party_seq", "vehicle_code", "age", *PARTY_CODE_COLUMNS]
+
+
+def party_projection(numbered: DataFrame) -> DataFrame:
+    """Party columns from numbered feed rows."""
+    return numbered.select(_party_projection())
+
+
 def build_parties(feed: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, base: int = 0) -> DataFrame:
     """One cleaned row per feed row, keyed by the rebuilt accident id."""
-    cols = ["feed_file", "row_no", "party_seq", "vehicle_code", "age", *PARTY_CODE_COLUMNS]
-    numbered = assign_accident_id(feed.select(*cols), block_rows=block_rows, base=base)
-    return numbered.select(_party_projection())
+    return party_projection(assign_accident_id(feed.select(*PARTY_FEED_COLUMNS), block_rows=block_rows, base=base))
+
+
+def parties_of_accidents(feed: DataFrame, selected: Column, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The rows of :func:`build_parties` whose accident's first party row fulfils ``selected``.
+
+    The verdict on the first row is carried along its accident while rows are numbered, so
+    the feed is never joined with itself.
+    """
+    judged = feed.select(*PARTY_FEED_COLUMNS, selected.alias("_selected"))
+    numbered = assign_accident_id(judged, block_rows=block_rows, flag="_selected")
+    return party_projection(numbered.filter((F.col("accident_id") > 0) & F.col("_selected")))
 
 
 def party_rows(feed: DataFrame) -> DataFrame:
@@ -115,8 +132,8 @@ def party_rows(feed: DataFrame) -> DataFrame:
     return feed.withColumn("accident_id", F.lit(None).cast("long")).select(_party_projection()).drop("accident_id")
 
 
-def accident_projection(first_parties: DataFrame) -> DataFrame:
-    """Accident columns from numbered start rows."""
+def accident_projection(first_parties: DataFrame, *beside: str) -> DataFrame:
+    """Accident columns from numbered start rows, and those named in ``beside``."""
     year = C.gregorian_year("roc_year")
     date = C.calendar_date(year, "month", "day")
     weekday = C.weekday_number(date)
@@ -145,6 +162,7 @@ def accident_projection(first_parties: DataFrame) -> DataFrame:
         date.alias("date"),
         C.weekday_name(weekday).alias("weekday_name"),
         C.fatal_flag("deaths_24h", "deaths_2_30d").alias("is_fatal"),
+        *beside,
     )
 
 
@@ -153,15 +171,15 @@ def build_accidents(feed: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, base:
     return accident_projection(number_first_parties(feed, block_rows=block_rows, base=base))
 
 
-def accident_rows(feed: DataFrame) -> DataFrame:
-    """The rows of :func:`build_accidents` without the accident id.
+def accident_rows(feed: DataFrame, *beside: str) -> DataFrame:
+    """The rows of :func:`build_accidents` without the accident id, and the feed columns in ``beside``.
 
     An accident is its start row, so aggregate reports read the start rows
     straight from the scan (with ``party_seq = 1`` pushed into Parquet) and
     skip numbering altogether.
     """
     starts = feed.filter(F.col("party_seq") == 1).withColumn("accident_id", F.lit(None).cast("long"))
-    return accident_projection(starts).drop("accident_id")
+    return accident_projection(starts, *beside).drop("accident_id")
 
 
 def code_dimensions(cause_codes: DataFrame, vehicle_codes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,8 +2,9 @@
 
 ``enrich_accidents`` labels every accident once; ``filter_accidents`` turns the
 user's filters into one predicate, giving a *selection* that every panel below
-reads.  Panels that need parties carry the selection over with a semi join on
-``accident_id``.  Unlike the SQL reports, panels drop unlisted codes (a NULL
+reads.  Panels that need parties take all parties of the selected accidents: stored ones by
+a semi join on ``accident_id``, those of a feed by carrying each first party's verdict
+along its accident.  Unlike the SQL reports, panels drop unlisted codes (a NULL
 label), and vehicle categories come from the vehicle dimension, so an unlisted
 code has no category here.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.numeric import pct_half_up, ratio_half_up
 from crashlens.operators.common import dense_counts, small_dimension
+from crashlens.operators.search import POSITION, numbered_page
 
 ENRICHED_ACCIDENT_COLUMNS = [
     "accident_id",
@@ -36,6 +38,8 @@ ENRICHED_ACCIDENT_COLUMNS = [
     "lon",
     "lat",
     "cause_code",
+    "feed_file",
+    "row_no",
 ]
 DETAIL_COLUMNS = [
     "accident_id",
@@ -116,9 +120,17 @@ def detail_rows(selection: DataFrame) -> DataFrame:
     return selection.select(*DETAIL_COLUMNS)
 
 
-def selection_preview(selection: DataFrame, limit: int = 1000) -> DataFrame:
-    """The first ``limit`` selected accidents by id, without weather."""
-    return selection.select(*[c for c in DETAIL_COLUMNS if c != "weather_code"]).orderBy("accident_id").limit(limit)
+PREVIEW_COLUMNS = [c for c in DETAIL_COLUMNS if c != "weather_code"]
+
+
+def selection_preview(selection: DataFrame, feed: DataFrame, limit: int = 1000) -> DataFrame:
+    """The first ``limit`` selected accidents by id, without weather.
+
+    ``selection`` carries feed positions in place of ids.  Ids follow feed order, so the
+    preview is found by position, and only its rows are numbered.
+    """
+    first = selection.select(*PREVIEW_COLUMNS[1:], *POSITION).orderBy(*POSITION).limit(limit)
+    return numbered_page(feed, first).select(*PREVIEW_COLUMNS).orderBy("accident_id")
 
 
 def fatal_points(selection: DataFrame) -> DataFrame:
@@ -239,26 +251,37 @@ def _vehicle_counts(selected_parties: DataFrame, vehicle_codes: DataFrame, keys:
 
 
 def top_vehicles(parties: DataFrame, selection: DataFrame, vehicle_codes: DataFrame, k: int = 10) -> DataFrame:
-    """The k most frequent vehicle labels among all parties of the selection."""
-    counts = _vehicle_counts(parties_in_selection(parties, selection), vehicle_codes, [])
+    """:func:`frequent_vehicles` of stored parties."""
+    return frequent_vehicles(parties_in_selection(parties, selection), vehicle_codes, k)
+
+
+def frequent_vehicles(selected_parties: DataFrame, vehicle_codes: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent vehicle labels among all parties of a selection."""
+    counts = _vehicle_counts(selected_parties, vehicle_codes, [])
     return counts.filter(F.col("vehicle_label").isNotNull()).orderBy(F.desc("n"), "vehicle_label").limit(k)
 
 
 def selection_cross(
     parties: DataFrame, selection: DataFrame, vehicle_codes: DataFrame, k: int = 5, m: int = 3
+) -> DataFrame:
+    """:func:`vehicles_by_cause` of stored parties."""
+    return vehicles_by_cause(parties_in_selection(parties, selection), selection, vehicle_codes, k, m)
+
+
+def vehicles_by_cause(
+    selected_parties: DataFrame, selection: DataFrame, vehicle_codes: DataFrame, k: int = 5, m: int = 3
 ) -> DataFrame:
     """For the selection's top k causes, the m vehicle labels most involved.
 
-    The denominator is the selected parties with that cause, unlabelled ones
-    included.  The k causes are broadcast (k rows) into the party scan, before parties
-    are matched with the selection.
+    ``selected_parties`` are all parties of the accidents in ``selection``.  The denominator
+    is those with that cause, unlabelled ones included.  The k causes are broadcast (k rows).
     """
     causes = top_causes(selection, k).select(
         F.col("cause_code").alias("cause_code_individual"),
         F.col("label").alias("cause_label"),
         F.col("n").alias("_cause_n"),
     )
-    selected = parties_in_selection(parties.join(F.broadcast(causes), "cause_code_individual"), selection)
+    selected = selected_parties.join(F.broadcast(causes), "cause_code_individual")
     counts = _vehicle_counts(selected, vehicle_codes, ["cause_code_individual", "cause_label", "_cause_n"])
     counts = counts.withColumn("_cause_total", F.sum("n").over(Window.partitionBy("cause_code_individual")))
     rank = Window.partitionBy("cause_code_individual").orderBy(F.desc("n"), "vehicle_label")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.operators import cube, places
 from crashlens.operators import explore as X
 from crashlens.plans import tables
 from crashlens.plans.outputs import job_folder
@@ -44,7 +45,8 @@ def detail_rows(spark: SparkSession, folder: str, **filters) -> DataFrame:
 
 
 def selection_preview(spark: SparkSession, folder: str, limit: int = 1000, **filters) -> DataFrame:
-    return X.selection_preview(selection(spark, folder, **filters), limit)
+    found = X.filter_accidents(tables.enriched_accidents(spark, folder, positioned=True), **filters)
+    return X.selection_preview(found, tables.feed(spark, folder), limit)
 
 
 def fatal_points(spark: SparkSession, folder: str, **filters) -> DataFrame:
@@ -52,7 +54,7 @@ def fatal_points(spark: SparkSession, folder: str, **filters) -> DataFrame:
 
 
 def parties_in_selection(spark: SparkSession, folder: str, **filters) -> DataFrame:
-    return X.parties_in_selection(tables.parties(spark, folder), selection(spark, folder, **filters))
+    return tables.selected_parties(spark, folder, **filters)
 
 
 def kpi_values(spark: SparkSession, folder: str, **filters) -> DataFrame:
@@ -75,18 +77,44 @@ def density_grid(spark: SparkSession, folder: str, cell_deg: float = 0.01, **fil
     return X.density_grid(selection(spark, folder, numbered=False, **filters), cell_deg)
 
 
+def accident_hotspots(
+    spark: SparkSession, folder: str, cell_deg: float = 0.01, area: places.Area = places.Area(), **filters
+) -> DataFrame:
+    found = selection(spark, folder, numbered=False, **filters)
+    return places.accident_hotspots(spark, found, cell_deg, area)
+
+
+def dashboard_cube(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store accident totals by every filter and chart dimension, in place of the previous ones.
+
+    :mod:`crashlens.operators.cube` answers the KPI and count panels from them, without a scan
+    of single accidents.
+    """
+    out = job_folder(spark, folder, "cube", target)
+    version = store.new_version(out)
+    cube.dashboard_cube(tables.enriched_accidents(spark, folder, numbered=False)).write.parquet(store.join(out, version))
+    store.publish(spark, out, version)
+    return read_dashboard_cube(spark, out)
+
+
+def read_dashboard_cube(spark: SparkSession, cube_folder: str) -> DataFrame:
+    """The totals stored last; fails if there are none."""
+    return spark.read.parquet(store.current_folder(spark, cube_folder, "dashboard cube"))
+
+
 def top_causes(spark: SparkSession, folder: str, k: int = 10, **filters) -> DataFrame:
     return X.top_causes(selection(spark, folder, numbered=False, **filters), k)
 
 
 def top_vehicles(spark: SparkSession, folder: str, k: int = 10, **filters) -> DataFrame:
     _, vehicles = tables.dimensions(spark, folder)
-    return X.top_vehicles(tables.parties(spark, folder), selection(spark, folder, **filters), vehicles, k)
+    return X.frequent_vehicles(tables.selected_parties(spark, folder, **filters), vehicles, k)
 
 
 def selection_cross(spark: SparkSession, folder: str, k: int = 5, m: int = 3, **filters) -> DataFrame:
     _, vehicles = tables.dimensions(spark, folder)
-    return X.selection_cross(tables.parties(spark, folder), selection(spark, folder, **filters), vehicles, k, m)
+    parties = tables.selected_parties(spark, folder, **filters)
+    return X.vehicles_by_cause(parties, selection(spark, folder, numbered=False, **filters), vehicles, k, m)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,18 +138,18 @@ def export_selection(spark: SparkSession, folder: str, target: str | None = None
 
 
 def dashboard_selection_view(spark: SparkSession, folder: str, cell_deg: float = 0.01, **filters) -> DataFrame:
-    """One dashboard refresh: the selection is filtered once and stored, then every
-    panel is derived from the stored rows.
+    """One dashboard refresh: the selected accidents and their parties are found once and kept
+    until the application ends; every panel is derived from them.
 
     Returns (panel, record) rows, one JSON record per panel row: kpis,
     monthly, hourly, weekday_heat, density, fatal_points, top_causes,
     top_vehicles and selection_cross.
     """
     _, vehicles = tables.dimensions(spark, folder)
-    parties = tables.parties(spark, folder)
-    stored = store.join(job_folder(spark, folder, "dashboard"), store.new_version(folder))
-    selection(spark, folder, **filters).write.parquet(stored)
-    sel = spark.read.parquet(stored)
+    work = job_folder(spark, folder, "dashboard")
+    sel = store.working_table(selection(spark, folder, **filters), work)
+    involved = tables.selected_parties(spark, folder, **filters).select("cause_code_individual", "vehicle_code")
+    parties = store.working_table(involved, work)
     panels = {
         "kpis": X.kpi_values(sel),
         "monthly": X.monthly_counts(spark, sel),
@@ -130,8 +158,8 @@ def dashboard_selection_view(spark: SparkSession, folder: str, cell_deg: float =
         "density": X.density_grid(sel, cell_deg),
         "fatal_points": X.fatal_points(sel),
         "top_causes": X.top_causes(sel),
-        "top_vehicles": X.top_vehicles(parties, sel, vehicles),
-        "selection_cross": X.selection_cross(parties, sel, vehicles),
+        "top_vehicles": X.frequent_vehicles(parties, vehicles),
+        "selection_cross": X.vehicles_by_cause(parties, sel, vehicles),
     }
     out = None
     for name, df in panels.items():

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import accident_ids, clean
+from crashlens.operators import accident_ids, clean, deliveries
 from crashlens.plans import tables
 from crashlens.plans.outputs import job_folder
 from crashlens.sources import store
+from crashlens.sources.feed import conform_feed, read_whole_feed
 from crashlens.sources.star import STAR_TABLES, read_star_tables, write_star_tables
 
 
@@ -82,8 +83,9 @@ def cause_codes(spark: SparkSession, folder: str) -> DataFrame:
     return tables.dimensions(spark, folder)[0]
 
 
-def star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    feed = tables.feed(spark, folder)
+def star_tables(spark: SparkSession, folder: str, feed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four tables of the folder's feed, or of ``feed`` in its place."""
+    feed = tables.feed(spark, folder) if feed is None else feed
     causes, vehicles = tables.dimensions(spark, folder)
     return {
         "accidents": clean.build_accidents(feed),
@@ -122,6 +124,50 @@ def build_star_schema(spark: SparkSession, folder: str, target: str | None = Non
     return write_star(spark, folder, target)
 
 
+def load_screened_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Whole load job for dirty deliveries: quarantine what would break the load, load the rest.
+
+    The newest version under the job folder ``screened`` holds the star tables of all accepted
+    rows, ``quarantine`` (the other rows, with the tests they fail) and ``screening``, the
+    returned report per feed file and test.  Accident ids are counted anew over the accepted rows.
+    """
+    out = job_folder(spark, folder, "screened", target)
+    causes, vehicles = tables.dimensions(spark, folder)
+    screened = store.working_table(deliveries.screen_feed(read_whole_feed(spark, folder), causes, vehicles), out)
+    accepted = conform_feed(screened.filter(~F.col("quarantined")))
+    beside = {
+        "quarantine": screened.filter("quarantined").drop("quarantined"),
+        "screening": deliveries.screening_report(screened),
+    }
+    stored = write_star_tables(spark, star_tables(spark, folder, accepted), out, beside)
+    return spark.read.parquet(store.join(stored, "screening"))
+
+
+def deduplicate_accidents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Whole job that finds accidents delivered more than once and stores the facts without the repeats.
+
+    The newest version under the job folder ``distinct`` holds ``accidents`` and ``parties`` of the
+    first deliveries, ``repeats`` (each dropped id with the id kept instead) and ``deliveries``,
+    the returned row per distinct accident.
+    """
+    out = job_folder(spark, folder, "distinct", target)
+    version = store.new_version(out)
+    numbered = store.working_table(accident_ids.assign_accident_id(read_whole_feed(spark, folder)), out)
+    digests = store.working_table(deliveries.accident_digests(numbered), out)
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(store.join(out, version, name))
+        return spark.read.schema(df.schema).parquet(store.join(out, version, name))
+
+    repeats = kept("repeats", deliveries.repeated_accidents(numbered, digests))
+    first = numbered.filter("accident_id > 0").join(repeats, "accident_id", "left_anti")
+    kept("accidents", clean.accident_projection(first.filter("party_seq = 1")))
+    kept("parties", clean.party_projection(first))
+    found = kept("deliveries", deliveries.distinct_accidents(digests, repeats))
+    store.publish(spark, out, version)
+    return found
+
+
 def read_star(spark: SparkSession, star_folder: str) -> DataFrame:
     """The stored accidents table; fails naming any missing star table."""
     return read_star_tables(spark, star_folder)["accidents"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.operators import conflicts, places
 from crashlens.operators import reports as R
 from crashlens.plans import tables
 from crashlens.plans.outputs import job_folder
@@ -36,6 +37,14 @@ def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.hourly_stats(tables.accidents(spark, folder, numbered=False))
 
 
+def junction_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return places.junction_ranking(tables.accidents(spark, folder, numbered=False))
+
+
+def vehicle_conflicts(spark: SparkSession, folder: str, cause_code: int | None = None) -> DataFrame:
+    return conflicts.vehicle_conflicts(tables.feed(spark, folder), cause_code)
+
+
 def time_period_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.time_period_stats(tables.accidents(spark, folder, numbered=False))
 

@@ -11,7 +11,7 @@ from crashlens.plans import tables
 def search_accidents(
     spark: SparkSession, folder: str, month=None, district=None, severity=None, hour=None, limit: int = 100, offset: int = 0
 ) -> DataFrame:
-    return S.search_accidents(tables.accidents(spark, folder), month, district, severity, hour, limit, offset)
+    return S.search_feed(tables.feed(spark, folder), month, district, severity, hour, limit, offset)
 
 
 def count_matches(spark: SparkSession, folder: str, month=None, district=None, severity=None, hour=None) -> DataFrame:
@@ -21,13 +21,5 @@ def count_matches(spark: SparkSession, folder: str, month=None, district=None, s
 def search_page(
     spark: SparkSession, folder: str, month=None, district=None, severity=None, hour=None, limit: int = 100, offset: int = 0
 ) -> DataFrame:
-    return S.search_page(
-        tables.accidents(spark, folder),
-        month,
-        district,
-        severity,
-        hour,
-        limit,
-        offset,
-        counted=tables.accidents(spark, folder, numbered=False),
-    )
+    page = search_accidents(spark, folder, month, district, severity, hour, limit, offset)
+    return S.with_total(page, count_matches(spark, folder, month, district, severity, hour), limit, offset)

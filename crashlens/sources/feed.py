@@ -51,6 +51,14 @@ def read_party_feed(spark: SparkSession, folder: str) -> DataFrame:
     return conform_feed(spark.read.parquet(table_path(folder, PARTY_FEED)))
 
 
+def read_whole_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed with declared types, and after them the columns that the analytics don't use."""
+    df = spark.read.parquet(table_path(folder, PARTY_FEED))
+    declared = [F.col(n).cast(t).alias(n) for n, t in schemas.FEED_COLUMNS]
+    require_columns(df, [n for n, _ in schemas.FEED_COLUMNS], "party feed")
+    return df.select(*declared, *[F.col(f"`{c}`") for c in df.columns if c not in dict(schemas.FEED_COLUMNS)])
+
+
 def read_cause_codes(spark: SparkSession, folder: str) -> DataFrame:
     df = spark.read.parquet(table_path(folder, CAUSE_CODE_LIST))
     require_columns(df, ["code", "label"], "cause code list")

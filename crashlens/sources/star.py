@@ -15,8 +15,10 @@ STAR_SCHEMAS = {
 }
 
 
-def write_star_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> str:
-    """Store the four tables as a new published version; returns its folder.
+def write_star_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], target: str, beside: dict[str, DataFrame] | None = None
+) -> str:
+    """Store the four tables, and those in ``beside``, as a new published version; returns its folder.
 
     ``accidents`` is partitioned by year and month, so month filters prune files.
     Tasks take ranges of (year, month, accident_id) of like size, so the number of
@@ -39,6 +41,8 @@ def write_star_tables(spark: SparkSession, tables: dict[str, DataFrame], target:
     tables["parties"].select(*schemas.PARTY_COLUMNS).write.mode("errorifexists").parquet(store.join(folder, "parties"))
     tables["cause_codes"].coalesce(1).write.mode("errorifexists").parquet(store.join(folder, "cause_codes"))
     tables["vehicle_codes"].coalesce(1).write.mode("errorifexists").parquet(store.join(folder, "vehicle_codes"))
+    for name, df in (beside or {}).items():
+        df.write.mode("errorifexists").parquet(store.join(folder, name))
     store.publish(spark, target, version)
     return folder
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PUBLISHED = "_published"
 
@@ -70,6 +70,19 @@ def current_folder(spark: SparkSession, target: str, what: str) -> str:
     return join(target, version)
 
 
+def working_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` under ``folder`` and read it back, so that several readers share one computation.
+
+    It survives lost executors and goes when the application ends.
+    """
+    spark = df.sparkSession
+    path = join(folder, f"working-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file at a new path.
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from crashlens.plans import load, models, reports, search
+from crashlens.plans import dashboard, load, models, reports, search
 from crashlens.plans.checksql import check_sql, checked_queries
 from tests.compare import compare_rows, duckdb_rows
 
@@ -24,6 +24,12 @@ JOBS = {
     "code_dimensions": load.code_dimensions,
     "write_star": load.write_star,
     "build_star_schema": load.build_star_schema,
+    "deduplicate_accidents": load.deduplicate_accidents,
+    "load_screened_feed": load.load_screened_feed,
+    "accident_hotspots": dashboard.accident_hotspots,
+    "dashboard_cube": dashboard.dashboard_cube,
+    "vehicle_conflicts": reports.vehicle_conflicts,
+    "junction_ranking": reports.junction_ranking,
     "monthly_stats": reports.monthly_stats,
     "weather_monthly": reports.weather_monthly,
     "gender_stats": reports.gender_stats,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.operators.explore import density_grid
@@ -73,23 +73,66 @@ JUNCTION = "^([^與]+)與([^與]+)口$"
 CLOSING_REMARK = " *（[^（）]*）$"
 
 
+#: A road, a house number in digits of either script, and perhaps "in front of".
+ADDRESS = "^(.*[路街道段])([0-9零一二三四五六七八九]{1,6})號前?$"
+NUMERALS = "零一二三四五六七八九"
+
+
+def _place() -> Column:
+    """The location without a closing remark in brackets."""
+    return F.regexp_replace(F.trim("location"), CLOSING_REMARK, "")
+
+
+def _casualties() -> list[Column]:
+    """Deaths within 30 days and injuries of a group, 0 where nothing is reported."""
+    total = [F.coalesce(F.sum(c), F.lit(0)) for c in ("deaths_24h", "deaths_2_30d", "injuries")]
+    return [(total[0] + total[1]).alias("deaths"), total[2].alias("injuries")]
+
+
+def worst_stretches(accidents: DataFrame, numbers: int = 100) -> DataFrame:
+    """For each road the ``numbers`` consecutive house numbers with most accidents.
+
+    Accidents are counted per house number before any window, so a busy road is as many rows
+    as it has numbers with accidents.
+    """
+    place = _place()
+    counted = (
+        accidents.select(
+            F.regexp_extract(place, ADDRESS, 1).alias("road"),
+            F.regexp_extract(place, ADDRESS, 2).alias("written"),
+            "deaths_24h",
+            "deaths_2_30d",
+            "injuries",
+        )
+        .filter("written <> ''")
+        .groupBy("road", F.translate("written", NUMERALS, "0123456789").cast("int").alias("number"))
+        .agg(F.count(F.lit(1)).alias("accidents"), *_casualties())
+    )
+    stretch = Window.partitionBy("road").orderBy("number").rangeBetween(0, numbers - 1)
+    sums = [F.sum(c).over(stretch).alias(c) for c in ("accidents", "deaths", "injuries")]
+    stretches = counted.select(
+        "road",
+        F.col("accidents").alias("here"),
+        F.struct(sums[0], (-F.col("number")).alias("lowest"), F.max("number").over(stretch).alias("to_number"), *sums[1:]).alias("s"),
+    )
+    worst = stretches.groupBy("road").agg(F.max("s").alias("s"), F.sum("here").alias("road_accidents"))
+    return worst.select(
+        "road", (-F.col("s.lowest")).alias("from_number"), "s.to_number", "s.accidents", "s.deaths", "s.injuries", "road_accidents"
+    )
+
+
 def junction_ranking(accidents: DataFrame) -> DataFrame:
     """Accidents, deaths and injuries per junction, whichever road its place names first.
 
     Ranks come from the number of junctions per accident count, a small table, so junctions
     are never gathered in one task.
     """
-    place = F.regexp_replace(F.trim("location"), CLOSING_REMARK, "")
-    one, other = (F.regexp_extract(place, JUNCTION, i) for i in (1, 2))
+    one, other = (F.regexp_extract(_place(), JUNCTION, i) for i in (1, 2))
     junctions = (
         accidents.select(one.alias("one"), other.alias("other"), "deaths_24h", "deaths_2_30d", "injuries")
         .filter("one <> ''")
         .groupBy(F.least("one", "other").alias("road_a"), F.greatest("one", "other").alias("road_b"))
-        .agg(
-            F.count(F.lit(1)).alias("accidents"),
-            (F.coalesce(F.sum("deaths_24h"), F.lit(0)) + F.coalesce(F.sum("deaths_2_30d"), F.lit(0))).alias("deaths"),
-            F.coalesce(F.sum("injuries"), F.lit(0)).alias("injuries"),
-        )
+        .agg(F.count(F.lit(1)).alias("accidents"), *_casualties())
     )
     worse = Window.orderBy(F.desc("accidents")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = junctions.groupBy("accidents").agg(F.count(F.lit(1)).alias("junctions"))

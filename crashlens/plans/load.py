@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators import accident_ids, clean, deliveries
+from crashlens.operators import accident_ids, clean, deliveries, repair
 from crashlens.plans import tables
 from crashlens.plans.outputs import job_folder
 from crashlens.sources import store
 from crashlens.sources.feed import conform_feed, read_whole_feed
-from crashlens.sources.star import STAR_TABLES, read_star_tables, write_star_tables
+from crashlens.sources.star import STAR_TABLES, read_star_tables, write_accidents, write_star_tables
 
 
 def read_party_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,6 +168,21 @@ def deduplicate_accidents(spark: SparkSession, folder: str, target: str | None =
     return found
 
 
+def repair_accidents(spark: SparkSession, folder: str, target: str | None = None, **plausible) -> DataFrame:
+    """Store the accident table with repaired districts and coordinates, in place of the previous one.
+
+    The newest version under the job folder ``repaired`` holds it as ``accidents``, with
+    ``coord_source`` beside the usual columns.  Returns the repaired values.
+    """
+    out = job_folder(spark, folder, "repaired", target)
+    version = store.new_version(out)
+    accidents = store.working_table(tables.accidents(spark, folder), out)
+    write_accidents(repair.repair_accidents(accidents, **plausible), store.join(out, version, "accidents"))
+    store.publish(spark, out, version)
+    stored = spark.read.parquet(store.join(out, version, "accidents"))
+    return stored.select("accident_id", "district", "lon", "lat", "coord_source")
+
+
 def read_star(spark: SparkSession, star_folder: str) -> DataFrame:
     """The stored accidents table; fails naming any missing star table."""
     return read_star_tables(spark, star_folder)["accidents"]

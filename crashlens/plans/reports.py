@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators import conflicts, places
+from crashlens.operators import conflicts, followups, places, repair
 from crashlens.operators import reports as R
 from crashlens.plans import tables
 from crashlens.plans.outputs import job_folder
@@ -45,6 +45,18 @@ def vehicle_conflicts(spark: SparkSession, folder: str, cause_code: int | None =
     return conflicts.vehicle_conflicts(tables.feed(spark, folder), cause_code)
 
 
+def worst_stretches(spark: SparkSession, folder: str, numbers: int = 100) -> DataFrame:
+    return places.worst_stretches(tables.accidents(spark, folder, numbered=False), numbers)
+
+
+def secondary_accidents(spark: SparkSession, folder: str, minutes: int = 60, metres: float = 500.0) -> DataFrame:
+    return followups.secondary_accidents(tables.accidents(spark, folder), minutes, metres)
+
+
+def reconcile_casualties(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.reconcile_casualties(tables.feed(spark, folder))
+
+
 def time_period_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.time_period_stats(tables.accidents(spark, folder, numbered=False))
 

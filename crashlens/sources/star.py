@@ -15,29 +15,35 @@ STAR_SCHEMAS = {
 }
 
 
+def write_accidents(accidents: DataFrame, path: str) -> None:
+    """Store an accident table by year and month.
+
+    Tasks take ranges of (year, month, accident_id) of like size, so the number of files
+    follows the data, a busy month is split over several tasks, and row groups have tight
+    statistics on the id.
+    """
+    (
+        accidents.repartitionByRange("year", "month", "accident_id")
+        .sortWithinPartitions("year", "month", "accident_id")
+        .write.mode("errorifexists")
+        .partitionBy("year", "month")
+        .parquet(path)
+    )
+
+
 def write_star_tables(
     spark: SparkSession, tables: dict[str, DataFrame], target: str, beside: dict[str, DataFrame] | None = None
 ) -> str:
     """Store the four tables, and those in ``beside``, as a new published version; returns its folder.
 
     ``accidents`` is partitioned by year and month, so month filters prune files.
-    Tasks take ranges of (year, month, accident_id) of like size, so the number of
-    files follows the data, a busy month is split over several tasks, and row groups
-    have tight statistics on the id.
     """
     missing = [t for t in STAR_TABLES if t not in tables]
     if missing:
         raise ValueError(f"star schema lacks table(s): {', '.join(missing)}")
     version = store.new_version(target)
     folder = store.join(target, version)
-    acc = tables["accidents"].select(*schemas.ACCIDENT_COLUMNS)
-    (
-        acc.repartitionByRange("year", "month", "accident_id")
-        .sortWithinPartitions("year", "month", "accident_id")
-        .write.mode("errorifexists")
-        .partitionBy("year", "month")
-        .parquet(store.join(folder, "accidents"))
-    )
+    write_accidents(tables["accidents"].select(*schemas.ACCIDENT_COLUMNS), store.join(folder, "accidents"))
     tables["parties"].select(*schemas.PARTY_COLUMNS).write.mode("errorifexists").parquet(store.join(folder, "parties"))
     tables["cause_codes"].coalesce(1).write.mode("errorifexists").parquet(store.join(folder, "cause_codes"))
     tables["vehicle_codes"].coalesce(1).write.mode("errorifexists").parquet(store.join(folder, "vehicle_codes"))

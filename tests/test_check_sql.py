@@ -28,6 +28,10 @@ JOBS = {
     "load_screened_feed": load.load_screened_feed,
     "accident_hotspots": dashboard.accident_hotspots,
     "dashboard_cube": dashboard.dashboard_cube,
+    "repair_accidents": load.repair_accidents,
+    "reconcile_casualties": reports.reconcile_casualties,
+    "secondary_accidents": reports.secondary_accidents,
+    "worst_stretches": reports.worst_stretches,
     "vehicle_conflicts": reports.vehicle_conflicts,
     "junction_ranking": reports.junction_ranking,
     "monthly_stats": reports.monthly_stats,

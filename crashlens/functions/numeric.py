@@ -12,6 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A standard normal value lies beyond this, on either side, with a chance of 5 %.
+Z_975 = 1.959963984540054
+
+
 def _sql(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

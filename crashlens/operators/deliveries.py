@@ -73,6 +73,28 @@ def distinct_accidents(digests: DataFrame, repeats: DataFrame) -> DataFrame:
     )
 
 
+def changed_accidents(accidents: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Accidents that are new, or differ from those of an earlier delivery in more than their id.
+
+    Both carry the position of the accident's first row, which tells the same accident.
+    """
+    values = [c for c in accidents.columns if c not in (*POSITION_COLUMNS, "accident_id")]
+    before = earlier.select(*POSITION_COLUMNS, F.struct(*values).alias("old"))
+    return (
+        accidents.select("accident_id", *POSITION_COLUMNS, F.struct(*values).alias("now"))
+        .join(before, list(POSITION_COLUMNS), "left")
+        .filter(~F.col("now").eqNullSafe(F.col("old")))
+        .select(
+            "accident_id",
+            F.when(F.col("old").isNull(), "new").otherwise("changed").alias("change"),
+            F.col("old.deaths_2_30d").alias("old_deaths_2_30d"),
+            F.col("now.deaths_2_30d").alias("deaths_2_30d"),
+            F.col("old.is_fatal").alias("old_is_fatal"),
+            F.col("now.is_fatal").alias("is_fatal"),
+        )
+    )
+
+
 # Screening.
 
 BLOCKING_TESTS = ("no_accident", "impossible_date", "fractional_value")

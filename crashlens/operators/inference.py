@@ -22,11 +22,10 @@ from pyspark.sql import types as T
 
 from crashlens.functions import codes
 from crashlens.functions import columns as C
-from crashlens.functions.numeric import chi2_upper_tail, normal_two_sided_p
+from crashlens.functions.numeric import Z_975, chi2_upper_tail, normal_two_sided_p
 
 log = logging.getLogger(__name__)
 
-Z_975 = 1.959963984540054
 
 MODEL_FRAME_COLUMNS = [
     "accident_id",
@@ -43,8 +42,8 @@ MODEL_FRAME_COLUMNS = [
 ]
 
 
-def _frame_projection(df: DataFrame) -> DataFrame:
-    keep = [c for c in ("accident_id",) if c in df.columns]
+def _frame_projection(df: DataFrame, *beside: str) -> DataFrame:
+    keep = [c for c in ("accident_id",) if c in df.columns] + list(beside)
     return df.select(
         *keep,
         "is_fatal",
@@ -67,8 +66,8 @@ def model_frame(accidents: DataFrame, parties: DataFrame) -> DataFrame:
     return _frame_projection(acc.join(first, "accident_id"))
 
 
-def model_frame_from_first_parties(first_parties: DataFrame) -> DataFrame:
-    """The model frame straight from the start rows of the feed.
+def model_frame_from_first_parties(first_parties: DataFrame, *beside: str) -> DataFrame:
+    """The model frame straight from the start rows of the feed, with their columns in ``beside``.
 
     The first party of accident ``i`` is the start row that opened it, so the
     join of :func:`model_frame` is the identity on start rows and is skipped.
@@ -81,6 +80,7 @@ def model_frame_from_first_parties(first_parties: DataFrame) -> DataFrame:
     return _frame_projection(
         first_parties.select(
             *ids,
+            *beside,
             C.fatal_flag("deaths_24h", "deaths_2_30d").alias("is_fatal"),
             C.rain_flag("weather_code").alias("is_rain"),
             C.time_period("hour").alias("time_period"),
@@ -89,7 +89,8 @@ def model_frame_from_first_parties(first_parties: DataFrame) -> DataFrame:
             C.valid_age(C.whole_int("age")).alias("age"),
             C.whole_int("gender_code").alias("gender_code"),
             C.vehicle_category("vehicle_code").alias("vehicle_category"),
-        )
+        ),
+        *beside,
     )
 
 
@@ -387,6 +388,38 @@ def severity_logit(spark: SparkSession, design: DataFrame, fit: LogitFit | None
     )
 
 
+RISK_SCHEMA = "district string, accidents long, fatal long, expected double, ratio double, compared string"
+
+
+def adjusted_district_risk(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Fatal accidents per district against what the fitted model expects from their circumstances.
+
+    ``frame`` is a model frame with ``district``.  The model has an intercept, so over all
+    districts the expected deaths add up to the fatal accidents.  Without a fit there are no rows.
+    """
+    rows = complete_cases(frame)
+    levels = present_levels(rows)
+    fit = fit_logit(design_matrix(frame.drop("district"), levels))
+    if not fit.converged:
+        log.warning("logistic regression reported non-convergence: %s", fit.message)
+        return spark.createDataFrame([], RISK_SCHEMA)
+    score = F.lit(float(fit.coefs[-1]))
+    for (_, value), coef in zip(design_terms(*levels), fit.coefs):
+        score = score + value.cast("double") * F.lit(float(coef))
+    scored = rows.select("district", F.col("is_fatal").alias("label"), (1 / (1 + F.exp(-score))).alias("p"))
+    districts = scored.groupBy("district").agg(
+        F.count(F.lit(1)).alias("accidents"),
+        F.sum("label").cast("long").alias("fatal"),
+        F.sum("p").alias("expected"),
+        F.sum(F.col("p") * (1 - F.col("p"))).alias("variance"),
+    )
+    z = (F.col("fatal") - F.col("expected")) / F.sqrt("variance")
+    compared = F.when(z >= Z_975, "deadlier").when(z <= -Z_975, "safer").otherwise("unclear")
+    return districts.select(
+        "district", "accidents", "fatal", "expected", (F.col("fatal") / F.col("expected")).alias("ratio"), compared.alias("compared")
+    )
+
+
 def odds_ratios(logit: DataFrame) -> DataFrame:
     """exp of each coefficient and of its 95% Wald bounds, without the intercept."""
     return logit.filter(F.col("term") != "const").select(

@@ -7,11 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions.numeric import Z_975
 from crashlens.operators.explore import density_grid
 
-#: A standard normal value beyond this, on either side, has a chance of 5 %.
-SIGNIFICANT_Z = 1.959963984540054
-
 
 class Area(NamedTuple):
     """Grid cells of a study area, both ends included."""
@@ -63,7 +61,7 @@ def accident_hotspots(spark: SparkSession, selection: DataFrame, cell_deg: float
             "cell_y",
             F.coalesce("n", F.lit(0)).cast("long").alias("n"),
             F.round("z", 4).alias("z"),
-            F.when(F.col("z") >= SIGNIFICANT_Z, "hot").when(F.col("z") <= -SIGNIFICANT_Z, "cold").otherwise("none").alias("hotspot"),
+            F.when(F.col("z") >= Z_975, "hot").when(F.col("z") <= -Z_975, "cold").otherwise("none").alias("hotspot"),
         )
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import columns as C
-from crashlens.functions.numeric import pct_half_up, ratio_half_up
+from crashlens.functions.numeric import Z_975, pct_half_up, ratio_half_up
 from crashlens.operators.common import running_share, small_dimension, with_total
 
 
@@ -277,3 +277,44 @@ def accidents_by_day(accidents: DataFrame, days: int = 7) -> DataFrame:
         window_n.cast("long").alias("window_n"),
         ratio_half_up(window_n, F.lit(days)).alias("avg_n"),
     ).orderBy(F.col("district").asc_nulls_first(), "date")
+
+
+def cause_severity(accidents: DataFrame, cause_codes: DataFrame) -> DataFrame:
+    """Each cause's share of fatal accidents with its Wilson interval, against that of all accidents."""
+    groups = accidents.groupBy("cause_code").agg(F.count(F.lit(1)).alias("n"), F.sum("is_fatal").cast("long").alias("fatal"))
+    groups = groups.withColumn("overall", F.sum("fatal").over(Window.partitionBy()) / F.sum("n").over(Window.partitionBy()))
+    n, p, z2 = F.col("n"), F.col("fatal") / F.col("n"), Z_975**2
+    reach = F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) * Z_975
+    low, high = ((p + z2 / (2 * n) + side) / (1 + z2 / n) for side in (-reach, reach))
+    labels = small_dimension(cause_codes.select(F.col("code").alias("cause_code"), "label"))
+    return (
+        groups.filter("cause_code is not null")
+        .withColumns({"low": low, "high": high})
+        .join(labels, "cause_code", "left")
+        .select(
+            "cause_code",
+            "label",
+            "n",
+            "fatal",
+            pct_half_up("fatal", "n").alias("fatal_pct"),
+            F.round(F.col("low") * 100, 2).alias("ci_low"),
+            F.round(F.col("high") * 100, 2).alias("ci_high"),
+            F.when(F.col("low") > F.col("overall"), "higher").when(F.col("high") < F.col("overall"), "lower").otherwise("unclear").alias("compared"),
+        )
+    )
+
+
+INJURIES = (("died_24h", 1), ("died_2_30d", 2), ("injured", 3), ("unhurt", 4))
+
+
+def casualties_by_road_user(parties: DataFrame) -> DataFrame:
+    """Parties by vehicle category, age band and their own injury; ``killed_pct`` is of those killed or injured."""
+    by_injury = [F.count_if(F.col("injury_code") == code).alias(name) for name, code in INJURIES]
+    groups = parties.groupBy("vehicle_category", C.age_band("age").alias("age_group")).agg(
+        F.count(F.lit(1)).alias("parties"), *by_injury
+    )
+    known = sum(F.col(name) for name, _ in INJURIES)
+    killed = F.col("died_24h") + F.col("died_2_30d")
+    return groups.withColumn("unknown", F.col("parties") - known).withColumn(
+        "killed_pct", pct_half_up(killed, killed + F.col("injured"))
+    )

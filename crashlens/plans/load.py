@@ -183,6 +183,47 @@ def repair_accidents(spark: SparkSession, folder: str, target: str | None = None
     return stored.select("accident_id", "district", "lon", "lat", "coord_source")
 
 
+def _delivery_digest(spark: SparkSession, feed: DataFrame, folder: str) -> DataFrame:
+    """One row that tells deliveries apart: their rows and sums of hashes, with those of the code lists."""
+    sums = []
+    for df in (feed, *tables.dimensions(spark, folder)):
+        columns = [F.col(f"`{c}`") for c in df.columns]
+        digest = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
+        sums.append(df.agg(F.count(F.lit(1)).alias("rows"), F.sum(digest).alias("digest")))
+    return sums[0].unionByName(sums[1]).unionByName(sums[2])
+
+
+def apply_delivery(spark: SparkSession, feed: DataFrame, folder: str, target: str) -> DataFrame:
+    """Bring the stored star up to ``feed`` and log the accidents that are new or changed.
+
+    An accident is the same in two deliveries if it starts at the same place of the feed, so
+    ids may shift.  The version holds the four tables, each accident's ``positions``, the
+    ``delivery`` it came from and the returned ``changes``.  A delivery that is already stored changes and logs nothing.
+    ``folder`` has the code lists.
+    """
+    digest = _delivery_digest(spark, feed, folder).collect()
+    earlier = None
+    if store.current_version(spark, target):
+        current = store.current_folder(spark, target, "star schema")
+        earlier = read_star_tables(spark, target)["accidents"].join(
+            spark.read.parquet(store.join(current, "positions")), "accident_id"
+        )
+        stored = spark.read.parquet(store.join(current, "delivery")).collect()
+        if sorted(map(str, stored)) == sorted(map(str, digest)):
+            return spark.read.parquet(store.join(current, "changes")).limit(0)
+    starts = accident_ids.number_first_parties(feed)
+    accidents = store.working_table(clean.accident_projection(starts, "feed_file", "row_no"), target)
+    if earlier is None:
+        earlier = accidents.limit(0)
+    beside = {
+        "positions": accidents.select("accident_id", "feed_file", "row_no"),
+        "delivery": spark.createDataFrame(digest, "rows long, digest decimal(38,0)"),
+        "changes": deliveries.changed_accidents(accidents, earlier),
+    }
+    revised = star_tables(spark, folder, feed) | {"accidents": accidents.drop("feed_file", "row_no")}
+    return spark.read.parquet(store.join(write_star_tables(spark, revised, target, beside), "changes"))
+
+
 def read_star(spark: SparkSession, star_folder: str) -> DataFrame:
     """The stored accidents table; fails naming any missing star table."""
     return read_star_tables(spark, star_folder)["accidents"]

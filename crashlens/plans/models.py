@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.operators import clean, combinations
 from crashlens.operators import inference as M
 from crashlens.operators.accident_ids import number_first_parties
 from crashlens.plans import tables
@@ -61,6 +62,16 @@ def model_frame(spark: SparkSession, folder: str) -> DataFrame:
     return frame(spark, folder, numbered=True)
 
 
+def adjusted_district_risk(spark: SparkSession, folder: str) -> DataFrame:
+    starts = tables.feed(spark, folder).filter(F.col("party_seq") == 1)
+    return M.adjusted_district_risk(spark, M.model_frame_from_first_parties(starts, "district"))
+
+
+def fatal_combinations(spark: SparkSession, folder: str, min_fatal: int = 5) -> DataFrame:
+    accidents = clean.accident_rows(tables.feed(spark, folder), "age")
+    return combinations.fatal_combinations(combinations.circumstances(accidents), min_fatal)
+
+
 def contingency_table(spark: SparkSession, folder: str, factor: str = "vehicle_group") -> DataFrame:
     return M.contingency_table(frame(spark, folder), factor)
 

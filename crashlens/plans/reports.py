@@ -57,6 +57,14 @@ def reconcile_casualties(spark: SparkSession, folder: str) -> DataFrame:
     return repair.reconcile_casualties(tables.feed(spark, folder))
 
 
+def cause_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return R.cause_severity(tables.accidents(spark, folder, numbered=False), tables.dimensions(spark, folder)[0])
+
+
+def casualties_by_road_user(spark: SparkSession, folder: str) -> DataFrame:
+    return R.casualties_by_road_user(tables.parties(spark, folder, numbered=False))
+
+
 def time_period_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.time_period_stats(tables.accidents(spark, folder, numbered=False))
 

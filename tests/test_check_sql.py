@@ -32,6 +32,9 @@ JOBS = {
     "reconcile_casualties": reports.reconcile_casualties,
     "secondary_accidents": reports.secondary_accidents,
     "worst_stretches": reports.worst_stretches,
+    "cause_severity": reports.cause_severity,
+    "casualties_by_road_user": reports.casualties_by_road_user,
+    "fatal_combinations": models.fatal_combinations,
     "vehicle_conflicts": reports.vehicle_conflicts,
     "junction_ranking": reports.junction_ranking,
     "monthly_stats": reports.monthly_stats,

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.operators import accident_ids, deliveries
+from crashlens.operators import accident_ids, clean, deliveries
 from crashlens.plans import load
 from crashlens.sources import store
 from tests.feeds import make_feed
@@ -108,3 +108,22 @@ def test_calendar_dates(spark):
     parts = [(2024, 2, 29, True), (2023, 2, 29, False), (2023, 0, 1, False), (2023, 4, 31, False), (2023, 12, 31, True), (2023, None, 5, None), (0, 1, 1, False)]
     df = spark.createDataFrame(parts, "y int, m int, d int, wanted boolean")
     assert df.select(deliveries.is_calendar_date(F.col("y"), F.col("m"), F.col("d")) .eqNullSafe(F.col("wanted")).alias("ok")).filter("not ok").count() == 0
+
+
+def test_a_revised_delivery_updates_the_star_and_logs_changes(spark, scratch):
+    first = [{}, {"party_seq": 2}, {"minute": 5, "deaths_2_30d": None}, {"minute": 6}]
+    folder, target = write_folder(spark, scratch, first), os.path.join(scratch, "star")
+    logged = load.apply_delivery(spark, load.read_party_feed(spark, folder), folder, target)
+    assert sorted((r["accident_id"], r["change"]) for r in logged.collect()) == [(1, "new"), (2, "new"), (3, "new")]
+
+    late = [{"feed_file": "f0.csv", "minute": 1}, {}, {"party_seq": 2, "injury_code": 1.0}]
+    revised = make_feed(spark, [*late, {"minute": 5, "deaths_2_30d": 0}, {"minute": 6, "deaths_2_30d": 1}])
+    log = load.apply_delivery(spark, revised, folder, target).orderBy("accident_id").collect()
+    assert [tuple(r) for r in log] == [
+        (1, "new", None, 0, None, 0), (3, "changed", None, 0, 0, 0), (4, "changed", 0, 1, 0, 1)
+    ]
+    assert load.read_star(spark, target).exceptAll(clean.build_accidents(revised)).count() == 0
+    assert stored(spark, target, "parties").exceptAll(clean.build_parties(revised)).count() == 0
+    version = store.current_version(spark, target)
+    assert load.apply_delivery(spark, revised, folder, target).count() == 0
+    assert store.current_version(spark, target) == version

@@ -97,3 +97,15 @@ def test_logit_matches_newton_on_feed(spark, data_root):
     assert len(risk) == len(features)
     for r in risk:
         assert r.label.endswith(" *") == (r.significant == 1)
+
+
+def test_expected_deaths_add_up_to_the_fatal_accidents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    rows = models.adjusted_district_risk(spark, folder).collect()
+    design = models.design_matrix(spark, folder)
+    assert sum(r.accidents for r in rows) == design.count()
+    assert sum(r.fatal for r in rows) == design.filter("label = 1").count()
+    assert sum(r.expected for r in rows) == pytest.approx(sum(r.fatal for r in rows), rel=1e-6)
+    assert all(r.ratio == pytest.approx(r.fatal / r.expected) for r in rows)
+    # At this size no model can be fitted, so nothing is returned.
+    assert models.adjusted_district_risk(spark, os.path.join(data_root, "sf0.001")).count() == 0

@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Iterable, Sequence
 
 #: Bytes that a task's memory of words may take; beyond it the memory starts anew.
-REMEMBERED = 32 << 20
+REMEMBERED = 96 << 20
 #: What one entry takes beside its letters and ids.
 ENTRY = 200
 

@@ -94,9 +94,10 @@ def slice_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
         order = np.argsort(at, kind="stable")
         full, first = np.unique(at[order], return_index=True)
         content = np.add.reduceat(_mixed(tokens[order] + np.uint64(c + 1)), first)
-        if len(full) <= differ:  # too few slices have shingles: the empty ones must be compared as well
-            content = np.concatenate([content, np.zeros(slices - len(full), dtype=np.uint64)])
-            full = np.concatenate([full, np.setdiff1d(np.arange(slices), full)])
+        if len(full) <= differ:
+            # So few slices have shingles that all of them may differ.  Two such sets share one of
+            # their least shingles instead: each has fewer others than this that its partner lacks.
+            keys.append(_mixed(tokens[: n - -(-n * percent // 100) + 1] + np.uint64((c + 1) << 16)))
         keys.append(_mixed(content ^ _mixed(full.astype(np.uint64) + np.uint64((c + 1) << 32))))
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 

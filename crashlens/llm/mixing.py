@@ -1,22 +1,26 @@
 """Mixing sources to target weights, in words, and dealing the mix out to output shards.
 
-Each source's documents stand in a random but fixed order.  Its target is met to the word
-by reading that order from the start, again from the start if the target exceeds the
-source, and stopping at the target; only the last document read may be cut.
-
-What is read is counted in blocks.  A binary *splitting tree* deals the blocks out: at
-each node the blocks of all sources are split between two children of equal size by a
-multivariate hypergeometric draw, so each shard gets its exact share and sources mix as
-if all blocks had been shuffled.  Only counts pass through the tree.  The shards then take
-disjoint runs of blocks and order their documents locally.
+Each source's documents stand in a random but fixed order, cut into blocks of whole
+documents.  Its target, counted in blocks, is its quota.
+
+A binary *splitting tree* deals the quotas out: at each node the blocks of all sources are
+split between two children of equal size by a multivariate hypergeometric draw, so each
+shard gets its exact share and sources mix as if all blocks had been shuffled.  Only counts
+pass through the tree.  In turn, each shard then draws as many blocks as the tree gave it,
+by a permutation of its own, from those that a source has left; a block comes again only
+when all others were drawn.  So the tree decides which documents the mix takes.  Drawing
+stops at the target to the word: only the last document of a source may be cut.  Shards
+order their documents locally.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.common import WORD, stored
+from crashlens.llm.common import WORD, let, stored
 
 _BUCKETS = 1024  # of the random order within a source; each is summed by itself
 _BLOCKS_PER_SHARD = 64
@@ -27,6 +31,11 @@ def _uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(1 << 53)
 
 
+def row_hash() -> Column:
+    """Tells rows apart by id, source and text, and puts them in random order."""
+    return F.xxhash64("doc_id", F.col("source").cast("string"), F.col("text").cast("string"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], multiple: float, most: float) -> DataFrame:
     """Per source key: its words, and its target in words.
 
@@ -101,6 +110,56 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return tree.select("shard", F.explode("own").alias("q")).select("shard", "q.*")
 
 
+def drawn_blocks(blocks: DataFrame, quotas: DataFrame, turns: int, seed: int = 0) -> DataFrame:
+    """Which shard draws which block: (key, block, draws), draws being an array of (turn, shard, begin).
+
+    ``blocks`` has key, block and words; ``quotas`` has shard, key and blocks.  Each block can
+    be drawn ``turns`` times.  ``begin`` counts the words that the source's draws before this one
+    hold.  What no quota covers is drawn last, as a reserve: blocks differ in words.
+    """
+    offered = blocks.groupBy("key").agg(F.sort_array(F.collect_list("block")).alias("own"))
+    runs = quotas.where("blocks > 0").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("shard", "blocks"))).alias("runs"))
+    both = offered.join(runs, "key")
+    left = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(turns - 1)),
+            lambda t: F.transform("own", lambda b: F.struct(t.alias("turn"), F.lit(0).cast("long").alias("random"), b.alias("block"))),
+        )
+    )
+
+    def draw(state: Column, run: Column) -> Column:
+        """The shard's own order of what is left; it takes the first blocks."""
+        order = F.array_sort(
+            F.transform(
+                state["left"],
+                lambda r: F.struct(
+                    r["turn"].alias("turn"),
+                    F.xxhash64(F.lit(seed), F.col("key"), run["shard"], r["block"]).alias("random"),
+                    r["block"].alias("block"),
+                ),
+            )
+        )
+
+        def taken(o: Column) -> Column:
+            own = F.transform(
+                F.slice(o, F.lit(1), run["blocks"].cast("int")),
+                lambda r: F.struct(r["turn"].alias("turn"), r["block"].alias("block"), run["shard"].alias("shard")),
+            )
+            rest = F.slice(o, run["blocks"].cast("int") + 1, F.size(o))
+            return F.struct(rest.alias("left"), F.concat(state["drawn"], own).alias("drawn"))
+
+        return let(order, taken)
+
+    zero = F.struct(left.alias("left"), F.array().cast("array<struct<turn:int,block:bigint,shard:int>>").alias("drawn"))
+    last = F.element_at("runs", -1)["shard"]
+    reserve = lambda s: F.transform(s["left"], lambda r: F.struct(r["turn"].alias("turn"), r["block"].alias("block"), last.alias("shard")))
+    order = both.select("key", F.posexplode(F.aggregate("runs", zero, draw, lambda s: F.concat(s["drawn"], reserve(s)))).alias("at", "d"))
+    before = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    placed = order.select("key", "at", "d.*").join(blocks, ["key", "block"])
+    placed = placed.withColumn("begin", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    return placed.groupBy("key", "block").agg(F.sort_array(F.collect_list(F.struct("turn", "shard", "begin"))).alias("draws"))
+
+
 def draw_documents(
     documents: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),
@@ -111,59 +170,61 @@ def draw_documents(
 ) -> DataFrame:
     """What the mix takes of each row of ``documents`` (doc_id, text, source).
 
-    Columns: doc_id, size, source_size, target (both of its source, in words) and draws, an
-    array of (words, shard, place): the document's first ``words`` words go to ``shard``,
-    ordered there by ``place``.  Reruns agree.  Documents without words are never drawn;
-    a null source is a source like any other; repeated rows are drawn separately.
+    Columns: doc_id, row (a hash of id, source and text), size, source_size, target (both of its
+    source, in words) and draws, an array of (words, shard, place): the document's first ``words``
+    words go to ``shard``, ordered there by ``place``.  ``seed`` seeds the tree and the draws, not
+    the order of documents.  Reruns agree.  Documents without words are never drawn; a null
+    source is a source like any other; repeated rows are drawn separately.
     """
     sizes = stored(
         documents.select(
             "doc_id",
+            row_hash().alias("row"),
             F.col("source").cast("string").alias("source"),
             F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         )
         .withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-        .withColumn("random", F.xxhash64(F.lit(seed), "doc_id"))
-        .withColumn("bucket", F.pmod("random", F.lit(_BUCKETS))),
+        .withColumn("bucket", F.pmod("row", F.lit(_BUCKETS))),
         "sizes",
     )
     sources = stored(source_targets(sizes, weights, multiple, most), "sources")
     wanted = sources.agg(F.coalesce(F.sum("wanted"), F.lit(0))).first()[0]
     block = max(wanted // (_BLOCKS_PER_SHARD * shards), 1)
-
     quotas = split_quotas(sources.select("key", F.ceil(F.col("wanted") / block).alias("blocks")), shards, seed)
-    before = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    runs = quotas.withColumn("first", F.coalesce(F.sum("blocks").over(before), F.lit(0))).where("blocks > 0")
-    runs = runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "shard"))).alias("runs"))
 
     buckets = sizes.groupBy("key", "bucket").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("key", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("bucket_start"))
-    inside = Window.partitionBy("key", "bucket").orderBy("random", "doc_id", "size")
+    inside = Window.partitionBy("key", "bucket").orderBy("row", "size")
     inside = inside.rowsBetween(Window.unboundedPreceding, -1)
-
     placed = (
         sizes.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(buckets, ["key", "bucket"])
-        .join(sources.join(runs, "key", "left"), "key")
         .withColumn("start", F.col("bucket_start") + F.col("inside"))
+        .withColumn("block", F.floor(F.col("start") / block))
+        .select("doc_id", "row", "key", "size", "start", "block")
     )
-
-    def reading(turn: Column) -> Column:
-        start = turn * F.col("source_size") + F.col("start")
-        at = F.floor(start / block)
-        shard = F.element_at(F.filter("runs", lambda r: r["first"] <= at), -1)["shard"]
-        return F.struct(
-            F.least("size", F.col("wanted") - start).alias("words"),
-            shard.alias("shard"),
-            F.xxhash64(F.lit(seed), "doc_id", turn).alias("place"),
-        )
-
-    turns = F.filter(
-        F.sequence(F.lit(0), F.lit(int(most))),
-        lambda t: (F.col("size") > 0) & (t * F.col("source_size") + F.col("start") < F.col("wanted")),
+    placed = stored(placed, "placed")
+    blocks = placed.where("size > 0").groupBy("key", "block").agg(F.sum("size").alias("words"), F.min("start").alias("block_start"))
+    blocks = stored(blocks, "blocks")
+    drawn = drawn_blocks(blocks.drop("block_start"), quotas, math.ceil(most), seed)
+    drawn = stored(blocks.drop("words").join(drawn, ["key", "block"]).withColumnRenamed("draws", "blocks"), "drawn")
+
+    begin = lambda d: d["begin"] + F.col("start") - F.col("block_start")
+    draws = F.transform(
+        F.filter("blocks", lambda d: (F.col("size") > 0) & (begin(d) < F.col("wanted"))),
+        lambda d: F.struct(
+            F.least("size", F.col("wanted") - begin(d)).alias("words"),
+            d["shard"].alias("shard"),
+            F.xxhash64(F.lit(seed), "row", d["turn"]).alias("place"),
+        ),
+    )
+    none = F.array().cast("array<struct<words:bigint,shard:int,place:bigint>>")
+    return (
+        placed.join(drawn, ["key", "block"], "left")
+        .join(sources, "key")
+        .select("doc_id", "row", "size", "source_size", "target", F.coalesce(draws, none).alias("draws"))
     )
-    return placed.select("doc_id", "size", "source_size", "target", F.transform(turns, reading).alias("draws"))
 
 
 def first_words(text: Column, words: Column) -> Column:
@@ -174,17 +235,19 @@ def first_words(text: Column, words: Column) -> Column:
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``documents``, repeated as often as drawn, dealt out to shards.
 
-    One partition or several hold a shard, in its local random order.  Rows without an id
-    aren't drawn.
+    One partition or several hold a shard, in its local random order.  Rows are told apart by
+    id, source and text, so rows without an id or with a repeated one are drawn too; of rows that
+    are equal in all three, each is drawn as the first is.
     """
     shards = options.get("shards", 16)
-    draws = draw_documents(documents, **options).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "draws")
-    draws = draws.dropDuplicates(["_id"]).withColumn("_draw", F.explode("draws")).drop("draws")
-    text = F.when(F.col("_draw.words") < F.col("_size"), first_words(F.col("text"), F.col("_draw.words").cast("int")))
+    draws = draw_documents(documents, **options).select("row", "size", "draws").dropDuplicates(["row"])
+    draws = draws.select("row", "size", F.explode("draws").alias("draw"))
+    cut = F.when(F.col("draw.words") < F.col("size"), first_words(F.col("own.text"), F.col("draw.words").cast("int")))
     return (
-        documents.join(draws, F.col("doc_id") == F.col("_id"))
-        .withColumn("text", F.coalesce(text, "text"))
-        .repartition(4 * shards, "_draw.shard", F.pmod("_draw.place", F.lit(4)))
-        .sortWithinPartitions("_draw.shard", "_draw.place")
-        .select(*documents.columns)
+        documents.select(F.struct(*documents.columns).alias("own"), row_hash().alias("row"))
+        .join(draws, "row")
+        .withColumn("text", F.coalesce(cut, "own.text"))
+        .repartition(4 * shards, "draw.shard", F.pmod("draw.place", F.lit(4)))
+        .sortWithinPartitions("draw.shard", "draw.place")
+        .select(*[F.col("text") if c == "text" else F.col("own")[c].alias(c) for c in documents.columns])
     )

@@ -176,24 +176,28 @@ def with_spans(documents: DataFrame, text: str = "text", spans: str = "pii_spans
 
     Each span has start, kind, end and value; for a disclosing term the value tells whether
     it is to be generalised (``term``) or ``removed``.  A term that discloses an entity is
-    found wherever it stands, in every document.  Null and empty texts have no spans.
+    found wherever it stands, in every document.  Null and empty texts have no spans.  An existing
+    column named as ``spans`` is replaced.
     """
-    content = F.col(text).cast("string")
-    source = documents.select(content.alias("text"))
+    source = documents.select(F.col(text).cast("string").alias("text"))
     telling = stored(disclosing_terms(source, **thresholds), "terms")
     # Texts are told apart by their digest: ids can be missing or repeated.
-    words = source.select(F.md5("text").alias("_key"), F.explode_outer(_terms(F.col("text"))).alias("word"))
-    named = words.join(telling, F.lower("word") == F.col("term")).groupBy("_key").agg(F.collect_set(F.struct("word", "how")).alias("_named"))
+    words = source.select(F.md5("text").alias("key"), F.explode_outer(_terms(F.col("text"))).alias("word"))
+    named = words.join(telling, F.lower("word") == F.col("term")).groupBy("key").agg(F.collect_set(F.struct("word", "how")).alias("named"))
+
+    content = F.col("own")[text].cast("string")
 
     def joined(base: Column) -> Column:
         apart = lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-        return F.array_sort(F.concat(base, F.filter(_term_spans(content, F.col("_named")), apart)))
+        return F.array_sort(F.concat(base, F.filter(_term_spans(content, F.col("named")), apart)))
 
+    found = F.when(F.col("named").isNull(), base_spans(content)).otherwise(let(base_spans(content), joined))
+    others = [c for c in documents.columns if c != spans]
     return (
-        documents.withColumn("_key", F.md5(content))
-        .join(stored(named, "named"), "_key", "left")
-        .withColumn(spans, F.when(F.col("_named").isNull(), base_spans(content)).otherwise(let(base_spans(content), joined)))
-        .drop("_key", "_named")
+        documents.select(F.struct(*documents.columns).alias("own"), F.md5(F.col(text).cast("string")).alias("key"))
+        .join(stored(named, "named"), "key", "left")
+        .select("own", found.alias("found"))
+        .select(*[F.col("own")[c].alias(c) for c in others], F.col("found").alias(spans))
     )
 
 

@@ -1,10 +1,11 @@
 """Rules for clean prose, judged per document and per host.
 
 Two rules are absolute: a document with too few words, or with too many of them in
-repeated eight-word windows, goes.  Softer rules (symbols, repeated lines) are judged in
-the light of the host: a host's failure rate is shrunk towards all hosts by a beta prior
-fitted to them, and documents that fail a soft rule go unless their host is trusted.
-Documents that fail no rule stay, wherever they come from.
+repeated eight-word windows, goes.  Softer rules limit symbols and repeated lines, and
+the host sets the limit: its failure rate is shrunk towards all hosts by a beta prior
+fitted to them, and the more often a host fails compared with the corpus, the less its
+documents may hold.  So the same borderline document stays on a clean host and goes on a
+bad one, while a document without symbols and repeated lines stays wherever it comes from.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from crashlens.llm.common import WORD, let, stored
 
 WINDOW = 8
+#: Symbols a word, or repeated lines a line, that a document of an average host may hold.
+LIMIT = 0.3
+_SALTS = 16  # parts of a host's documents, so that none meets in one task
 
 
 def repeated_words(words: Column) -> Column:
@@ -70,36 +74,50 @@ def measures(text: Column) -> Column:
     )
 
 
-def host_rates(judged: DataFrame) -> DataFrame:
-    """(host, host_rate): each host's share of failing documents, shrunk by an empirical beta prior.
+def host_limits(judged: DataFrame) -> DataFrame:
+    """(host, host_rate, soft_limit) from ``judged`` (host, failed).
 
-    The prior's mean and strength come from the mean and variance of all hosts' rates; hosts
-    that hardly differ are drawn together strongly.
+    ``host_rate`` is the host's share of failing documents, shrunk by an empirical beta prior
+    whose mean and strength come from the mean and variance of all hosts' rates; hosts that
+    hardly differ are drawn together strongly.  ``soft_limit`` is :data:`LIMIT` times the
+    odds of failing in the corpus over those on the host, from half to twice the limit.
     """
     hosts = judged.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("bad"))
     prior = hosts.agg(
-        (F.sum("bad") / F.sum("n")).alias("mean"), F.coalesce(F.var_samp(F.col("bad") / F.col("n")), F.lit(0.0)).alias("var")
+        ((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("mean"),
+        F.coalesce(F.var_samp(F.col("bad") / F.col("n")), F.lit(0.0)).alias("var"),
     )
     spread = F.col("mean") * (1 - F.col("mean"))
     strength = F.least(F.greatest(spread / F.greatest("var", F.lit(1e-6)) - 1, F.lit(1.0)), F.lit(1000.0))
-    return hosts.crossJoin(F.broadcast(prior.select("mean", strength.alias("strength")))).select(
-        "host", ((F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))).alias("host_rate")
+    rates = hosts.crossJoin(F.broadcast(prior.select("mean", strength.alias("strength")))).select(
+        "host", "mean", ((F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))).alias("host_rate")
     )
+    odds = lambda rate: F.col(rate) / (1 - F.col(rate))
+    trust = F.least(F.greatest(odds("mean") / odds("host_rate"), F.lit(0.5)), F.lit(2.0))
+    return rates.select("host", "host_rate", (LIMIT * trust).alias("soft_limit"))
 
 
-def judge_quality(documents: DataFrame, host: str = "source", trusted_rate: float = 0.02) -> DataFrame:
-    """Measures, ``base_failed``, ``host_rate`` and ``kept`` for every row of ``documents`` (doc_id, text).
+def judge_quality(documents: DataFrame, host: str = "source") -> DataFrame:
+    """Measures, ``base_failed``, ``host_rate``, ``soft_limit`` and ``kept`` for every row of ``documents``.
 
-    A null text is a text without words.  Documents without a host form one of their own.
+    ``documents`` has doc_id, text and the ``host`` column.  A null text is a text without
+    words.  Documents without a host form one of their own.
     """
     measured = documents.select("doc_id", F.col(host).cast("string").alias("host"), measures(F.col("text")).alias("m"))
     judged = measured.select(
         "doc_id",
         F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("host"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).alias("salt"),
         "m.*",
     )
+
+    def beyond(limit: Column) -> Column:
+        return (F.col("n_symbols") > limit * F.col("n_words")) | (F.col("n_dup_lines") > limit * F.col("n_lines"))
+
     judged = judged.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
-    soft = F.expr("10 * n_symbols > 3 * n_words or 10 * n_dup_lines > 3 * n_lines")
-    judged = stored(judged.withColumn("failed", F.col("base_failed") | soft), "judged")
-    kept = ~F.col("base_failed") & (~F.col("failed") | (F.col("host_rate") < trusted_rate))
-    return judged.join(host_rates(judged), "host", "left").withColumn("kept", kept).drop("host", "failed", "n_lines")
+    judged = stored(judged.withColumn("failed", F.col("base_failed") | beyond(F.lit(LIMIT))), "judged")
+    # Written, the table's size is known: few hosts are broadcast, and no document is shuffled.
+    limits = stored(host_limits(judged), "hosts")
+    limits = limits.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long"))))
+    kept = ~F.col("base_failed") & ~beyond(F.col("soft_limit"))
+    return judged.join(limits, ["host", "salt"], "left").withColumn("kept", kept).drop("host", "salt", "failed", "n_lines")

@@ -96,10 +96,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix of one and a half times the corpus takes of each document."""
+    """How many words a mix of one and a half times the corpus takes of each document, and for which shards."""
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d["words"])
     return mixing.draw_documents(documents(spark, folder)).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken")
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), F.transform("draws", lambda d: d["shard"]).alias("shards")
     )
 
 

@@ -12,7 +12,6 @@ given, or learned by :func:`fit_lexicon` from labelled documents.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,8 +118,17 @@ def _count_stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sketch(texts: pd.Series) -> pd.Series:
-    """A min-hash of each text's longer words; near copies mostly share it."""
-    return pd.Series([min((zlib.crc32(w.encode()) for w in fold(t).split() if len(w) > 6), default=0) for t in texts])
+    """Three min-hashes of each text's longer words, or of all its words if none is long, in one number.
+
+    Near copies mostly share all three; texts that merely share a word don't.
+    """
+
+    def sketch(text: str) -> int:
+        words = set(fold(text).split())
+        words = {w for w in words if len(w) > 6} or words or {""}
+        return hash(tuple(min(xxhash.xxh64_intdigest(w, seed) for w in words) for seed in range(3)))
+
+    return texts.map(sketch, na_action=None)
 
 
 def fit_lexicon(

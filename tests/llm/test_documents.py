@@ -72,7 +72,7 @@ def test_jaccard_groups_lose_no_link(corpus, words, percent):
 def test_similar_sets_share_a_slice():
     rng = np.random.default_rng(1)
     for percent in (60, 80, 90):
-        for n in (5, 12, 40, 300):
+        for n in (*range(5, 60), 300):
             tokens = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
             fewer = tokens[rng.permutation(len(tokens))[: -(-len(tokens) * percent // 100)]]
             if len(fewer) < len(tokens):
@@ -80,6 +80,14 @@ def test_similar_sets_share_a_slice():
                 assert len(shared)
 
 
+def test_unrelated_short_sets_share_no_key():
+    rng = np.random.default_rng(4)
+    for percent in (80, 90):
+        sets = [np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in rng.integers(5, 60, 4000)]
+        keys = np.concatenate([np.unique(jaccard.slice_keys(s, percent)) for s in sets])
+        assert len(np.unique(keys)) == len(keys)
+
+
 @pytest.mark.parametrize("crowd", [2000, 3, 0])
 def test_repeats_are_exact_to_the_byte(corpus, crowd):
     seen, wanted = set(), {}
@@ -119,6 +127,48 @@ def test_quality_measures(corpus):
         assert (r["n_dup_lines"], r["n_repeat_words"]) == (len(lines) - len(set(lines)), len(twice))
 
 
+def test_a_host_decides_its_borderline_documents(spark):
+    """The same text, with a few more or fewer symbols than usual, on hosts that differ only in other rows."""
+    words = [f"word{i}" for i in range(40)]
+    text = lambda symbols: " ".join(words) + " " + "#" * symbols
+    rows = [(i, text(0), host) for host in ("clean", "mixed", "bad") for i in range(200)]
+    rows = [(i, text(30) if host == "bad" and i % 2 or host == "mixed" and i % 4 == 0 else t, host) for i, t, host in rows]
+    for host in ("clean", "mixed", "bad"):
+        rows += [(1000, text(10), host), (1001, text(14), host), (1002, text(0), host), (1003, text(30), host)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    kept = defaultdict(dict)
+    for r in judged.where("doc_id >= 1000").orderBy("host_rate", "doc_id").collect():
+        kept[r["host_rate"]][r["doc_id"]] = r["kept"]
+    assert [list(k.values()) for k in kept.values()] == [
+        [True, True, True, False],
+        [True, False, True, False],
+        [False, False, True, False],
+    ]
+
+
+def test_the_tree_decides_what_a_mix_takes(corpus):
+    def taken(**options):
+        rows = mixing.draw_documents(corpus, **options).collect()
+        return {r["doc_id"]: sum(d["words"] for d in r["draws"]) for r in rows}
+
+    one, other, wider = taken(shards=4), taken(shards=4, seed=1), taken(shards=8)
+    assert one != other and one != wider
+    assert abs(sum(one.values()) - sum(other.values())) <= 3
+
+
+def test_shards_draw_disjoint_blocks(spark):
+    blocks = spark.createDataFrame([(k, b, 5 + b) for k, n in (("a", 9), ("b", 4)) for b in range(n)], "key string, block long, words long")
+    quotas = spark.createDataFrame([(0, "a", 2), (1, "a", 3), (0, "b", 3), (1, "b", 2)], "shard int, key string, blocks long")
+    rows = mixing.drawn_blocks(blocks, quotas, turns=2).join(blocks, ["key", "block"]).collect()
+    for key, n, quota in (("a", 9, {0: 2, 1: 3}), ("b", 4, {0: 3, 1: 2})):
+        order = sorted((d["begin"], d["turn"], r["block"], d["shard"], r["words"]) for r in rows if r["key"] == key for d in r["draws"])
+        assert len({o[1:3] for o in order}) == len(order) == 2 * n
+        assert [o[0] for o in order] == [sum(o[4] for o in order[:i]) for i in range(2 * n)]
+        assert [o[1] for o in order] == [0] * n + [1] * n  # no block comes again before all have come
+        drawn = [o[3] for o in order[: sum(quota.values())]]
+        assert {s: drawn.count(s) for s in quota} == quota
+
+
 def test_mix_meets_its_targets(corpus):
     drawn = mixing.draw_documents(corpus, shards=4)
     rows = drawn.join(corpus.select("doc_id", "source"), "doc_id").collect()

@@ -104,7 +104,8 @@ def read_party_csv(
     )
     by_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_rows_before", F.coalesce(F.sum("_rows").over(by_file), F.lit(0)))
-    positioned = scanned.join(splits.drop("_rows"), ["_path", "_split"]).withColumn(
+    # One row per input split, so the rows themselves stay where they were read.
+    positioned = scanned.join(F.broadcast(splits.drop("_rows")), ["_path", "_split"]).withColumn(
         "row_no", F.col("_rows_before") + F.col("_rowid") - F.col("_first_rowid") + 1
     )
     return conform_feed(_parse_csv_values(positioned))

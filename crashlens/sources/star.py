@@ -22,13 +22,8 @@ def write_accidents(accidents: DataFrame, path: str) -> None:
     follows the data, a busy month is split over several tasks, and row groups have tight
     statistics on the id.
     """
-    (
-        accidents.repartitionByRange("year", "month", "accident_id")
-        .sortWithinPartitions("year", "month", "accident_id")
-        .write.mode("errorifexists")
-        .partitionBy("year", "month")
-        .parquet(path)
-    )
+    order = ["year", "month", "accident_id"]
+    store.write_table(accidents.repartitionByRange(*order).sortWithinPartitions(*order), path, "year", "month")
 
 
 def write_star_tables(
@@ -44,11 +39,11 @@ def write_star_tables(
     version = store.new_version(target)
     folder = store.join(target, version)
     write_accidents(tables["accidents"].select(*schemas.ACCIDENT_COLUMNS), store.join(folder, "accidents"))
-    tables["parties"].select(*schemas.PARTY_COLUMNS).write.mode("errorifexists").parquet(store.join(folder, "parties"))
+    store.write_table(tables["parties"].select(*schemas.PARTY_COLUMNS), store.join(folder, "parties"))
     tables["cause_codes"].coalesce(1).write.mode("errorifexists").parquet(store.join(folder, "cause_codes"))
     tables["vehicle_codes"].coalesce(1).write.mode("errorifexists").parquet(store.join(folder, "vehicle_codes"))
     for name, df in (beside or {}).items():
-        df.write.mode("errorifexists").parquet(store.join(folder, name))
+        store.write_table(df, store.join(folder, name))
     store.publish(spark, target, version)
     return folder
 

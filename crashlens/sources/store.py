@@ -70,6 +70,11 @@ def current_folder(spark: SparkSession, target: str, what: str) -> str:
     return join(target, version)
 
 
+def write_table(df: DataFrame, path: str, *partitions: str) -> None:
+    """Store ``df`` at a new path, compressed well: facts are written once and moved often."""
+    df.write.mode("errorifexists").partitionBy(*partitions).option("compression", "zstd").parquet(path)
+
+
 def working_table(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` under ``folder`` and read it back, so that several readers share one computation.
 
@@ -77,7 +82,7 @@ def working_table(df: DataFrame, folder: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = join(folder, f"working-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    write_table(df, path)
     fs, p = _fs(spark, path)
     fs.deleteOnExit(p)
     return spark.read.schema(df.schema).parquet(path)

@@ -124,9 +124,7 @@ def _append_rows(
             "parties": clean.build_parties(rows, base=base),
         }
         for table, df in out.items():
-            df.write.mode("errorifexists").parquet(
-                store.join(target, table, f"batch_id={batch_id}", f"attempt={attempt}")
-            )
+            store.write_table(df, store.join(target, table, f"batch_id={batch_id}", f"attempt={attempt}"))
         commit = {
             "batch_id": batch_id,
             "attempt": attempt,

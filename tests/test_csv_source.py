@@ -77,3 +77,10 @@ def test_each_file_keeps_its_own_column_order_and_quotes(spark):
         ("a.csv", 5, 21, 22, "東路"),
         ("b.csv", 5, 21, 22, 'He said "X" here'),
     ]
+
+
+def test_rows_are_numbered_without_a_shuffle(spark):
+    folder = tempfile.mkdtemp(prefix="csvfeed-", dir="/tmp")
+    _write_cp950(os.path.join(folder, "a.csv"), [_row("1", "東路"), _row("2", "西路")])
+    plan = read_party_csv(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -37,14 +37,21 @@ def accident_digests(numbered: DataFrame) -> DataFrame:
     )
 
 
-def repeated_accidents(numbered: DataFrame, digests: DataFrame) -> DataFrame:
+def suspected_repeats(digests: DataFrame) -> DataFrame:
+    """Ids of the accidents whose digest occurs more than once."""
+    shared = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return digests.join(shared, "digest", "left_semi").select("accident_id")
+
+
+def repeated_accidents(numbered: DataFrame, digests: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
     """(accident_id, kept_id) of each accident that repeats an earlier one, row by row.
 
     A digest that occurs once rules an accident out.  The others are compared by all their
-    values, so equal digests of different accidents do no harm.
+    values, so equal digests of different accidents do no harm.  ``suspects`` can hold the
+    :func:`suspected_repeats` as a stored table: its size is known, so few suspects are found
+    without a shuffle of all rows.
     """
-    shared = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    suspects = digests.join(shared, "digest", "left_semi").select("accident_id")
+    suspects = suspected_repeats(digests) if suspects is None else suspects
     row = F.struct(*POSITION_COLUMNS, F.struct(*_values(numbered)).alias("values"))
     content = (
         numbered.join(suspects, "accident_id", "left_semi")

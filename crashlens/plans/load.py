@@ -156,10 +156,11 @@ def deduplicate_accidents(spark: SparkSession, folder: str, target: str | None =
     digests = store.working_table(deliveries.accident_digests(numbered), out)
 
     def kept(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(store.join(out, version, name))
+        store.write_table(df, store.join(out, version, name))
         return spark.read.schema(df.schema).parquet(store.join(out, version, name))
 
-    repeats = kept("repeats", deliveries.repeated_accidents(numbered, digests))
+    suspects = store.working_table(deliveries.suspected_repeats(digests), out)
+    repeats = kept("repeats", deliveries.repeated_accidents(numbered, digests, suspects))
     first = numbered.filter("accident_id > 0").join(repeats, "accident_id", "left_anti")
     kept("accidents", clean.accident_projection(first.filter("party_seq = 1")))
     kept("parties", clean.party_projection(first))

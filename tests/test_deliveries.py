@@ -127,3 +127,16 @@ def test_a_revised_delivery_updates_the_star_and_logs_changes(spark, scratch):
     version = store.current_version(spark, target)
     assert load.apply_delivery(spark, revised, folder, target).count() == 0
     assert store.current_version(spark, target) == version
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_suspects_are_compared_without_a_shuffle_of_all_rows(spark, repeats):
+    numbered = store.working_table(accident_ids.assign_accident_id(load.read_party_feed(spark, repeats)), repeats)
+    digests = store.working_table(deliveries.accident_digests(numbered), repeats)
+    suspects = store.working_table(deliveries.suspected_repeats(digests), repeats)
+    found = deliveries.repeated_accidents(numbered, digests, suspects)
+    assert "SortMergeJoin [accident_id" not in plan(found) and "BroadcastHashJoin [accident_id" in plan(found)
+    assert sorted(found.collect()) == sorted(deliveries.repeated_accidents(numbered, digests).collect())

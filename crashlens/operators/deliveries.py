@@ -138,21 +138,33 @@ def _failed_tests(feed: DataFrame, cause_codes: DataFrame, vehicle_codes: DataFr
     return listed.select(*feed.columns, failed.alias("failed_tests"))
 
 
-def screen_feed(
+def tested_feed(
     feed: DataFrame, cause_codes: DataFrame, vehicle_codes: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
-    """Every feed row with the tests it fails and whether its accident is quarantined.
+    """Every feed row with its ``accident_id`` and the ``failed_tests``."""
+    tested = assign_accident_id(_failed_tests(feed, cause_codes, vehicle_codes), block_rows=block_rows)
+    failed = F.concat(F.array(F.lit("no_accident")), "failed_tests")
+    return tested.withColumn("failed_tests", F.when(F.col("accident_id") == 0, failed).otherwise(F.col("failed_tests")))
+
+
+def blocked_accidents(tested: DataFrame) -> DataFrame:
+    """Ids of the accidents with a row that would break the load."""
+    blocks = F.arrays_overlap("failed_tests", F.array(*[F.lit(t) for t in BLOCKING_TESTS]))
+    return tested.filter(blocks & (F.col("accident_id") > 0)).select("accident_id").distinct()
+
+
+def screen_feed(tested: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Every row of the :func:`tested_feed` with ``quarantined`` in place of its accident id.
 
     One row that would break the load takes its whole accident along, also across files; rows
-    that belong to no accident are quarantined too.
+    that belong to no accident are quarantined too.  ``blocked`` holds the
+    :func:`blocked_accidents`; as a stored table its size is known, so a short list is found
+    without a shuffle of all rows.
     """
-    tested = assign_accident_id(_failed_tests(feed, cause_codes, vehicle_codes), block_rows=block_rows)
     outside = F.col("accident_id") == 0
-    failed = F.when(outside, F.concat(F.array(F.lit("no_accident")), "failed_tests")).otherwise(F.col("failed_tests"))
-    blocks = F.arrays_overlap("failed_tests", F.array(*[F.lit(t) for t in BLOCKING_TESTS]))
-    blocked = tested.filter(blocks & ~outside).select("accident_id").distinct().withColumn("_blocked", F.lit(True))
+    blocked = blocked.withColumn("_blocked", F.lit(True))
     return (
-        tested.withColumn("failed_tests", failed)
+        tested
         # Rows of no accident have no partner; keys of their own keep them from meeting in one task.
         .withColumn("_key", F.when(outside, -F.col("row_no")).otherwise(F.col("accident_id")))
         .join(blocked.withColumnRenamed("accident_id", "_key"), "_key", "left")

@@ -133,7 +133,9 @@ def load_screened_feed(spark: SparkSession, folder: str, target: str | None = No
     """
     out = job_folder(spark, folder, "screened", target)
     causes, vehicles = tables.dimensions(spark, folder)
-    screened = store.working_table(deliveries.screen_feed(read_whole_feed(spark, folder), causes, vehicles), out)
+    tested = store.working_table(deliveries.tested_feed(read_whole_feed(spark, folder), causes, vehicles), out)
+    blocked = store.working_table(deliveries.blocked_accidents(tested), out)
+    screened = store.working_table(deliveries.screen_feed(tested, blocked), out)
     accepted = conform_feed(screened.filter(~F.col("quarantined")))
     beside = {
         "quarantine": screened.filter("quarantined").drop("quarantined"),

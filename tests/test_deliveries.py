@@ -140,3 +140,12 @@ def test_few_suspects_are_compared_without_a_shuffle_of_all_rows(spark, repeats)
     found = deliveries.repeated_accidents(numbered, digests, suspects)
     assert "SortMergeJoin [accident_id" not in plan(found) and "BroadcastHashJoin [accident_id" in plan(found)
     assert sorted(found.collect()) == sorted(deliveries.repeated_accidents(numbered, digests).collect())
+
+
+def test_few_blocked_accidents_are_quarantined_without_a_shuffle(spark, dirty):
+    feed, codes = load.read_party_feed(spark, dirty), load.tables.dimensions(spark, dirty)
+    tested = store.working_table(deliveries.tested_feed(feed, *codes), dirty)
+    blocked = store.working_table(deliveries.blocked_accidents(tested), dirty)
+    screened = deliveries.screen_feed(tested, blocked)
+    assert "hashpartitioning" not in plan(screened)
+    assert screened.filter("quarantined").count() == 6 and screened.count() == 11

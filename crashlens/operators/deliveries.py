@@ -80,15 +80,26 @@ def distinct_accidents(digests: DataFrame, repeats: DataFrame) -> DataFrame:
     )
 
 
-def changed_accidents(accidents: DataFrame, earlier: DataFrame) -> DataFrame:
+def accident_states(accidents: DataFrame) -> DataFrame:
+    """What tells whether an accident changed: its position, its deaths and a digest of all values but the id.
+
+    Hashes pass over NULLs, so the digest also covers which values are missing.
+    """
+    values = [F.col(c) for c in sorted(set(accidents.columns) - {*POSITION_COLUMNS, "accident_id"})]
+    digest = F.xxhash64(*values, *[v.isNull() for v in values]).alias("digest")
+    return accidents.select("accident_id", *POSITION_COLUMNS, "deaths_2_30d", "is_fatal", digest)
+
+
+def changed_accidents(states: DataFrame, earlier: DataFrame) -> DataFrame:
     """Accidents that are new, or differ from those of an earlier delivery in more than their id.
 
-    Both carry the position of the accident's first row, which tells the same accident.
+    Both are :func:`accident_states`.  The position of the accident's first row tells the same
+    accident.
     """
-    values = [c for c in accidents.columns if c not in (*POSITION_COLUMNS, "accident_id")]
-    before = earlier.select(*POSITION_COLUMNS, F.struct(*values).alias("old"))
+    values = F.struct("deaths_2_30d", "is_fatal", "digest")
+    before = earlier.select(*POSITION_COLUMNS, values.alias("old"))
     return (
-        accidents.select("accident_id", *POSITION_COLUMNS, F.struct(*values).alias("now"))
+        states.select("accident_id", *POSITION_COLUMNS, values.alias("now"))
         .join(before, list(POSITION_COLUMNS), "left")
         .filter(~F.col("now").eqNullSafe(F.col("old")))
         .select(

@@ -196,11 +196,19 @@ def _delivery_digest(spark: SparkSession, feed: DataFrame, folder: str) -> DataF
     return sums[0].unionByName(sums[1]).unionByName(sums[2])
 
 
+def _stored_states(spark: SparkSession, target: str, current: str) -> DataFrame:
+    """The accident states of the stored star; a version that has only positions gets them from its accidents."""
+    if store.exists(spark, store.join(current, "states")):
+        return spark.read.parquet(store.join(current, "states"))
+    positions = spark.read.parquet(store.join(current, "positions"))
+    return deliveries.accident_states(read_star_tables(spark, target)["accidents"].join(positions, "accident_id"))
+
+
 def apply_delivery(spark: SparkSession, feed: DataFrame, folder: str, target: str) -> DataFrame:
     """Bring the stored star up to ``feed`` and log the accidents that are new or changed.
 
     An accident is the same in two deliveries if it starts at the same place of the feed, so
-    ids may shift.  The version holds the four tables, each accident's ``positions``, the
+    ids may shift.  The version holds the four tables, each accident's ``states``, the
     ``delivery`` it came from and the returned ``changes``.  A delivery that is already stored changes and logs nothing.
     ``folder`` has the code lists.
     """
@@ -208,20 +216,17 @@ def apply_delivery(spark: SparkSession, feed: DataFrame, folder: str, target: st
     earlier = None
     if store.current_version(spark, target):
         current = store.current_folder(spark, target, "star schema")
-        earlier = read_star_tables(spark, target)["accidents"].join(
-            spark.read.parquet(store.join(current, "positions")), "accident_id"
-        )
+        earlier = _stored_states(spark, target, current)
         stored = spark.read.parquet(store.join(current, "delivery")).collect()
         if sorted(map(str, stored)) == sorted(map(str, digest)):
             return spark.read.parquet(store.join(current, "changes")).limit(0)
     starts = accident_ids.number_first_parties(feed)
     accidents = store.working_table(clean.accident_projection(starts, "feed_file", "row_no"), target)
-    if earlier is None:
-        earlier = accidents.limit(0)
+    states = deliveries.accident_states(accidents)
     beside = {
-        "positions": accidents.select("accident_id", "feed_file", "row_no"),
+        "states": states,
         "delivery": spark.createDataFrame(digest, "rows long, digest decimal(38,0)"),
-        "changes": deliveries.changed_accidents(accidents, earlier),
+        "changes": deliveries.changed_accidents(states, states.limit(0) if earlier is None else earlier),
     }
     revised = star_tables(spark, folder, feed) | {"accidents": accidents.drop("feed_file", "row_no")}
     return spark.read.parquet(store.join(write_star_tables(spark, revised, target, beside), "changes"))

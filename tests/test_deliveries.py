@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import accident_ids, clean, deliveries
 from crashlens.plans import load
 from crashlens.sources import store
+from crashlens.sources.star import write_star_tables
 from tests.feeds import make_feed
 
 
@@ -149,3 +150,22 @@ def test_few_blocked_accidents_are_quarantined_without_a_shuffle(spark, dirty):
     screened = deliveries.screen_feed(tested, blocked)
     assert "hashpartitioning" not in plan(screened)
     assert screened.filter("quarantined").count() == 6 and screened.count() == 11
+
+
+def test_changes_are_told_by_narrow_states(spark, scratch):
+    """Also where the stored version has only the accidents' positions."""
+    folder, target = write_folder(spark, scratch, [{}, {"minute": 5}, {"minute": 6, "district": None}]), os.path.join(scratch, "star")
+    feed = load.read_party_feed(spark, folder)
+    starts = accident_ids.number_first_parties(feed)
+    beside = {
+        "positions": starts.select("accident_id", "feed_file", "row_no"),
+        "delivery": spark.createDataFrame([(0, 0)], "rows long, digest long"),
+    }
+    write_star_tables(spark, load.star_tables(spark, folder), target, beside)
+    for change, wanted in ({"row_no": -1}, []), ({"row_no": 2}, [(2, "changed")]), ({"row_no": -1}, [(2, "changed")]):
+        revised = feed.withColumn("lon", F.when(F.col("row_no") == change["row_no"], 121.0).otherwise(F.col("lon")))
+        log = load.apply_delivery(spark, revised, folder, target).collect()
+        assert [(r["accident_id"], r["change"]) for r in log] == wanted
+    assert set(stored(spark, target, "states").columns) == {
+        "accident_id", "feed_file", "row_no", "deaths_2_30d", "is_fatal", "digest"
+    }

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +29,38 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+_passing: list[list] = []
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Tables that are :func:`stored` inside go when the block ends, apart from lasting ones.
+
+    What is used later must be stored as lasting, because nothing else can be computed again.
+    """
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for files, path in _passing.pop():
+            files.delete(path, True)
+
+
+def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back.
 
     This cuts the lineage: what follows survives lost executors without recomputing
     ``df``, and several readers share one computation.  The table goes when the
-    application ends.
+    application ends, or with the block of :func:`passing_tables` unless it is ``lasting``.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/corpus-{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(target)
+    if _passing and not lasting:
+        _passing[-1].append((files, target))
     return spark.read.schema(df.schema).parquet(path)
 
 

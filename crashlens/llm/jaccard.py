@@ -30,9 +30,9 @@ from crashlens.llm.components import connected_components
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
-#: Shingles that a block of a cluster holds at most, unless a single document has more:
-#: as signatures, and as texts.
-SIGNATURE_BLOCK, TEXT_BLOCK = 1 << 18, 1 << 18
+#: Shingles that a block of a cluster holds at most, unless a single document has more: as
+#: signatures, from the least to the largest block, and as texts.
+SIGNATURE_BLOCKS, TEXT_BLOCK = (1 << 18, 1 << 25), 1 << 18
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -102,7 +102,7 @@ def slice_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
-def _sketches(words: int, percent: int):
+def _sketches(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler(words)
         for batch in batches:
@@ -115,11 +115,22 @@ def _sketches(words: int, percent: int):
                         len(tokens),
                         int(tokens.sum(dtype=np.uint64).astype(np.int64)),
                         int(_mixed(tokens).sum(dtype=np.uint64).astype(np.int64)),
-                        slice_keys(tokens, percent).view(np.int64),
                         signature(tokens),
                     )
                 )
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "sum1", "sum2", "keys", "bits"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "sum1", "sum2", "bits"]).astype({"doc_id": "Int64"})
+
+    return run
+
+
+def _keys(words: int, percent: int):
+    """Slice keys of 48 bits: those of different slices still hardly ever meet, and they take less room."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles = Shingler(words)
+        for batch in batches:
+            keys = [(slice_keys(shingles(text), percent) >> np.uint64(16)).view(np.int64) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "keys": keys})
 
     return run
 
@@ -282,22 +293,30 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     if not 50 <= percent <= 100:
         raise ValueError(f"percent must be from 50 to 100, not {percent}")
     source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, n long, sum1 long, sum2 long, keys array<long>, bits binary"
-    sketches = stored(source.mapInPandas(_sketches(words, percent), schema), "sketches")
+    schema = "doc_id long, n long, sum1 long, sum2 long, bits binary"
+    sketches = stored(source.mapInPandas(_sketches(words), schema), "sketches")
     same = ["n", "sum1", "sum2"]
     classes = sketches.where("n > 0").groupBy(same).agg(F.min("doc_id").alias("first"))
     classes = stored(classes.where("first is not null"), "classes")
 
-    keys = sketches.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    # Keys are many times the size of a sketch.  Made anew here, they are neither stored nor joined.
+    keys = source.where("doc_id is not null").mapInPandas(_keys(words, percent), "doc_id long, keys array<long>")
     keys = keys.select("doc_id", F.explode("keys").alias("key"))
     pivot = keys.withColumn("pivot", F.min("doc_id").over(Window.partitionBy("key")))
-    clusters = connected_components(pivot.where("pivot < doc_id").select("doc_id", "pivot").distinct())
+    pivot = stored(pivot.where("pivot < doc_id").select("doc_id", "pivot").distinct(), "candidates")
+    # The least id of a key is that of a class; copies within a class need no candidates.
+    clusters = connected_components(pivot.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
 
     # Common passages can chain many unlike documents; their signatures tell most apart.
     sizes = sketches.select("doc_id", "n").dropDuplicates(["doc_id"])
-    members, pairs = _block_pairs(clusters, sizes, SIGNATURE_BLOCK, percent)
+    # A block is copied for each partner, so the number of blocks must not grow with the corpus.
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    block = min(max(total // 64, SIGNATURE_BLOCKS[0]), SIGNATURE_BLOCKS[1])
+    members, pairs = _block_pairs(clusters, sizes, block, percent)
     bits = sketches.select("doc_id", "bits").dropDuplicates(["doc_id"])
     alike = members.join(bits, "doc_id").join(pairs, ["cluster", "block"])
+    # Signatures are small but take long to compare: as many tasks as the session allows, whatever their bytes.
+    alike = alike.repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "task")
     clusters = connected_components(alike.groupBy("task").applyInPandas(_split_clusters(percent), "a long, b long"))
 
     members, pairs = _block_pairs(clusters, sizes, TEXT_BLOCK, percent)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from crashlens.llm import mixing, pii, quality_rules
+from crashlens.llm import jaccard, mixing, pii, quality_rules
+from crashlens.llm.common import stored
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, _toxic string, _key int, row string, own int, key string"
 
@@ -45,6 +46,21 @@ def test_one_of_each_group_of_near_copies_stays(spark, words):
     assert sorted(r["doc_id"] for r in kept.collect()) == [*range(10), 20, 21, 22]
 
 
+def test_working_tables_of_near_copies_go_with_the_step(spark, words, monkeypatch):
+    files = []
+
+    def noted(df, name):
+        table = stored(df, name)
+        files.extend(f.removeprefix("file://") for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(jaccard, "stored", noted)
+    docs = documents(spark, [" ".join(words[:60]), " ".join(words[:59])])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert files and not any(os.path.exists(f) for f in files)
+    assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
 def test_personal_data_is_masked_in_all_rows(spark):
     """The address is made up."""
     docs = documents(spark, ["write to someone@example.org today", None, "", "nothing here"])
